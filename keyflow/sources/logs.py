@@ -8,7 +8,6 @@ malformed file fails fast instead of silently changing column types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 _ENVELOPE = "seq BIGINT, ts TIMESTAMP"
 _CHANGELOG = _ENVELOPE + ", key STRING, deleted BOOLEAN"
@@ -33,9 +32,6 @@ LOG_DDL = {
     "user_address": _ENVELOPE + ", key STRING, value STRING",
 }
 
-LOG_SCHEMAS: dict[str, StructType] = {
-    name: StructType.fromDDL(ddl) for name, ddl in LOG_DDL.items()
-}
 
 
 def log_path(root: str, name: str) -> str:
@@ -45,7 +41,7 @@ def log_path(root: str, name: str) -> str:
 
 def read_log(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read log ``name`` under ``root`` with its fixed schema."""
-    return spark.read.schema(LOG_SCHEMAS[name]).parquet(log_path(root, name))
+    return spark.read.schema(LOG_DDL[name]).parquet(log_path(root, name))
 
 
 def distinct_records(df: DataFrame, seq: str = "seq") -> DataFrame:
