@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.staff import salary_title
 from keyflow.operators.changelog import signed_regroup, table_snapshot
-from keyflow.operators.ordered import Split
+from keyflow.operators.ordered import Split, running
 from keyflow.sources.logs import distinct_records, read_log
 
 MONEY = "decimal(38,2)"
@@ -43,6 +43,43 @@ def titled(df: DataFrame) -> DataFrame:
                     salary_title(F.col("salary")).alias("title"), F.col("salary").alias("total_salary")))
 
 
+def title_changes(df: DataFrame, split: Split | None = None) -> DataFrame:
+    """The titled-employee table as a changelog keyed by employee key.
+
+    Walking each key's changes in arrival order: a change that passes the
+    filter is an upsert with its title; a change that fails it (or a delete)
+    emits a delete only when the key was in the table just before.
+    """
+    rows = df.where(F.col("key").isNotNull())
+    keep = (~F.col("deleted") & (F.lower(F.col("department")) == TITLED_DEPARTMENT.lower())
+            & (F.col("age") <= MAX_TITLED_AGE))
+    marked = rows.withColumn("_kept", F.coalesce(keep, F.lit(False)))
+    walked = running(marked, ["key"], [F.col("seq")], previous=["_kept"], split=split)
+    was_kept = F.coalesce(F.col("previous._kept"), F.lit(False))
+    changes = walked.where(F.col("_kept") | was_kept)
+    live = F.col("_kept")
+    return changes.select(
+        "seq", "key", (~live).alias("deleted"),
+        *[F.when(live, F.col(c)).alias(c) for c in ["emp_no", "name", "department", "age", "salary"]],
+        F.when(live, salary_title(F.col("salary"))).alias("title"),
+        F.when(live, F.col("salary")).alias("total_salary"))
+
+
+def headcount_changes(df: DataFrame, split: Split | None = None) -> DataFrame:
+    """Headcount and salary total of a department after each signed change.
+
+    A change that moves an employee emits two rows (the retraction from the
+    old department, then the addition to the new); within one seq the
+    retraction comes first.
+    """
+    changes = regroup(df, split)
+    totals = running(changes, ["department"], [F.col("seq"), F.col("sign")],
+                     aggs={"headcount": ("sum", F.col("sign").cast("long")),
+                           "_total": ("sum", F.col("sign") * F.col("salary").cast(MONEY))}, split=split)
+    return totals.select("seq", F.col("sign").cast("int").alias("sign"), "department", "headcount",
+                         F.coalesce(F.col("_total").cast("double"), F.lit(0.0)).alias("total_salary"))
+
+
 def regroup(df: DataFrame, split: Split | None = None) -> DataFrame:
     """Signed change rows per department: seq, sign, key, department, salary."""
     return signed_regroup(df, F.col("deleted"), "department", ["salary"], split=split)
@@ -66,6 +103,16 @@ def employee_titles(spark: SparkSession, root: str) -> DataFrame:
     return titled(staff_changes(spark, root))
 
 
+def employee_title_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changelog of the titled-employee table: upserts and deletes of kept keys."""
+    return title_changes(staff_changes(spark, root))
+
+
+def department_headcount_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Running headcount and salary total per department after every change."""
+    return headcount_changes(staff_changes(spark, root))
+
+
 def staff_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The employee changelog read as a table."""
     return snapshot(staff_changes(spark, root)).select(
@@ -142,3 +189,16 @@ DEPARTMENT_REGROUP_CHANGES_SQL = (
     "UNION ALL SELECT seq, 1 AS sign, key, department, salary FROM p "
     "WHERE NOT deleted AND department IS NOT NULL")
 STAFF_RETIREMENT_TOMBSTONES_SQL = f"WITH {_LAST} SELECT key, true AS deleted FROM s WHERE age > 65"
+EMPLOYEE_TITLE_CHANGES_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM staff_changes WHERE key IS NOT NULL), "
+    "k AS (SELECT *, coalesce(NOT deleted AND lower(department) = 'data&cloud' AND age <= 65, false) AS kept FROM d), "
+    "w AS (SELECT *, coalesce(lag(kept) OVER (PARTITION BY key ORDER BY seq), false) AS was FROM k) "
+    "SELECT seq, key, NOT kept AS deleted, CASE WHEN kept THEN emp_no END AS emp_no, "
+    "CASE WHEN kept THEN name END AS name, CASE WHEN kept THEN department END AS department, "
+    "CASE WHEN kept THEN age END AS age, CASE WHEN kept THEN salary END AS salary, "
+    "CASE WHEN kept THEN CASE WHEN salary >= 10000 THEN 'HIGH' WHEN salary >= 5000 THEN 'MEDIUM' ELSE 'LOW' END END "
+    "AS title, CASE WHEN kept THEN salary END AS total_salary FROM w WHERE kept OR was")
+DEPARTMENT_HEADCOUNT_CHANGES_SQL = (
+    f"WITH c AS ({DEPARTMENT_REGROUP_CHANGES_SQL}) SELECT seq, sign, department, "
+    "sum(sign) OVER w AS headcount, coalesce(sum(sign * salary::DECIMAL(38,2)) OVER w, 0)::DOUBLE AS total_salary "
+    "FROM c WINDOW w AS (PARTITION BY department ORDER BY seq, sign ROWS UNBOUNDED PRECEDING)")
