@@ -40,15 +40,21 @@ def _type_of(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
-def decode_shot(value: Column) -> Column:
+def parse_payload(value: Column) -> Column:
+    """The payload parsed once into a variant (null when it is not JSON)."""
+    return F.try_parse_json(value)
+
+
+def decode_shot(value: Column, parsed: Column | None = None) -> Column:
     """Struct ``(player_name, score)`` for a valid shot payload, else null.
 
     Valid: an object whose fields are only playerName (string or null) and
     score (an integer in the 32-bit range).  A missing name is null, a missing
     score is 0.  Truncated text, 'null', unknown fields and string scores are
-    invalid.
+    invalid.  Pass ``parsed`` (a column holding ``parse_payload(value)``) to
+    parse each payload once.
     """
-    v = F.try_parse_json(value)
+    v = parse_payload(value) if parsed is None else parsed
     keys = F.json_object_keys(value)
     name_type = _type_of(v, "$.playerName")
     score_type = _type_of(v, "$.score")

@@ -8,9 +8,10 @@ whole log when there is no key) that task holds a large share of the data.
 
 ``running`` keeps the window plan for ordinary keys and splits hot keys:
 
-1. A cheap pass counts rows per key; keys above a threshold are *hot*.  The
-   threshold is at least ``rows / max_hot_keys``, so at most ``max_hot_keys``
-   keys can be hot -- a proven bound on the table that is broadcast.
+1. A cheap pass measures the input (``layout_of``); when it is larger than one
+   block, a count per key finds the *hot* keys.  The threshold is at least
+   ``rows / max_hot_keys``, so at most ``max_hot_keys`` keys can be hot -- a
+   proven bound on the list brought to the driver and broadcast back.
 2. Rows of a hot key are cut into blocks by ranges of the first order column,
    so each block holds about ``block_rows`` rows.
 3. The window runs per ``(key, block)``; each block also yields one summary
@@ -72,10 +73,53 @@ def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Iterable[tuple[str,
     return cond
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a scan is cut: the range and count of the first order column, and hot keys.
+
+    ``hot`` lists the hot values of ``hot_keys`` (at most ``max_hot_keys``
+    tuples); ``None`` means nothing is split.  For a keyless scan, ``hot_keys``
+    is empty and ``hot`` is ``[()]`` when the whole sequence is split.
+    """
+
+    lo: int
+    hi: int
+    n: int
+    nblocks: int
+    hot_keys: tuple[str, ...]
+    hot: list[tuple] | None
+
+
+def layout_of(df: DataFrame, keys: list[str], first: Column | str, split: Split | None = None) -> Layout:
+    """Measure ``df`` to decide how ``running`` cuts it (one or two small jobs).
+
+    The first job reads only the first order column; the second, run only when
+    the input is larger than one block, counts rows per key and returns the
+    hot keys, of which there are at most ``max_hot_keys`` by construction.
+    """
+    split = split or DEFAULT_SPLIT
+    first = F.col(first) if isinstance(first, str) else first
+    pos = _position(df, first)
+    stats = df.select(pos.alias("_pos")).agg(F.min("_pos").alias("lo"), F.max("_pos").alias("hi"),
+                                              F.count(F.lit(1)).alias("n")).first()
+    lo, hi, n = stats["lo"], stats["hi"], stats["n"] or 0
+    if not n or lo is None:
+        return Layout(0, 0, n, 1, tuple(keys), None)
+    nblocks = max(1, min(split.max_blocks, math.ceil(n / split.block_rows)))
+    if nblocks == 1:
+        return Layout(lo, hi, n, 1, tuple(keys), None)
+    if not keys:
+        return Layout(lo, hi, n, nblocks, (), [()])
+    threshold = max(split.block_rows, math.ceil(n / split.max_hot_keys))
+    hot = [tuple(r) for r in df.groupBy(*keys).count().where(F.col("count") > threshold)
+           .select(*keys).collect()]
+    return Layout(lo, hi, n, nblocks, tuple(keys), hot or None)
+
+
 def running(df: DataFrame, keys: list[str], order: list[Column | str],
             aggs: dict[str, tuple[str, Column]] | None = None,
             previous: list[str] | None = None,
-            split: Split | None = None) -> DataFrame:
+            split: Split | None = None, layout: Layout | None = None) -> DataFrame:
     """Add running aggregates (current row included) and the previous row per key.
 
     ``keys``     -- partition columns; empty means the whole input is one sequence.
@@ -84,46 +128,34 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
     ``aggs``     -- ``{name: (kind, column)}``, kind one of sum, count, max, min.
     ``previous`` -- columns of the preceding row, added as struct column
                     ``previous`` (null on a key's first row).
+    ``layout``   -- a cut measured earlier (``layout_of``), e.g. on the same rows
+                    for a second scan, or on a cheaper input that bounds this one;
+                    its hot keys must be a subset of ``keys``.
     """
     aggs = dict(aggs or {})
-    split = split or DEFAULT_SPLIT
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     base_cols = df.columns
+    layout = layout or layout_of(df, keys, order_cols[0], split)
 
-    pos = _position(df, order_cols[0])
-    d = df.withColumn("_pos", pos)
-    stats = d.agg(F.min("_pos").alias("lo"), F.max("_pos").alias("hi"),
-                  F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    nblocks = 1
-    if n and lo is not None:
-        nblocks = max(1, min(split.max_blocks, math.ceil(n / split.block_rows)))
-
-    hot = None
-    if nblocks > 1:
-        if keys:
-            threshold = max(split.block_rows, math.ceil(n / split.max_hot_keys))
-            hot = (d.groupBy(*keys).count().where(F.col("count") > threshold)
-                   .select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)]))
-            if hot.count() == 0:
-                hot = None
-            else:
-                # At most max_hot_keys rows by construction of the threshold.
-                d = (d.join(F.broadcast(hot.withColumn("_hot", F.lit(True))),
-                            _null_safe_on(d, hot, [(k, f"_hk{i}") for i, k in enumerate(keys)]),
-                            "left")
-                     .drop(*[f"_hk{i}" for i in range(len(keys))]))
-                d = d.withColumn("_hot", F.coalesce("_hot", F.lit(False)))
-        else:
-            d = d.withColumn("_hot", F.lit(True))
-            hot = True
+    d = df.withColumn("_pos", _position(df, order_cols[0]))
+    hot = layout.hot
     if hot is None:
-        d = d.withColumn("_hot", F.lit(False))
-        width = 1
+        d = d.withColumn("_blk", F.lit(0).cast("long"))
     else:
-        width = (hi - lo) // nblocks + 1
-    d = d.withColumn("_blk", F.when(F.col("_hot"), F.floor((F.col("_pos") - F.lit(lo)) / F.lit(width)))
-                     .otherwise(F.lit(0)).cast("long"))
+        width = (layout.hi - layout.lo) // layout.nblocks + 1
+        cut = F.floor((F.col("_pos") - F.lit(layout.lo)) / F.lit(width)).cast("long")
+        if layout.hot_keys:
+            schema = d.select(*layout.hot_keys).schema
+            table = d.sparkSession.createDataFrame(hot, schema).select(
+                *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(layout.hot_keys)], F.lit(True).alias("_hot"))
+            # At most max_hot_keys rows by construction of the threshold.
+            d = (d.join(F.broadcast(table),
+                        _null_safe_on(d, table, [(k, f"_hk{i}") for i, k in enumerate(layout.hot_keys)]), "left")
+                 .drop(*[f"_hk{i}" for i in range(len(layout.hot_keys))]))
+            d = d.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
+            d = d.withColumn("_blk", F.when(F.col("_hot"), cut).otherwise(F.lit(0).cast("long")))
+        else:
+            d = d.withColumn("_hot", F.lit(True)).withColumn("_blk", cut)
 
     part = [*keys, "_blk"]
     w_rows = Window.partitionBy(*part).orderBy(*order_cols)
@@ -146,7 +178,8 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
             carry_cols.append(_CARRY[kind](f"_blk_{name}").over(w_before).alias(f"_carry_{name}"))
         if previous:
             carry_cols.append(F.lag("_blk_last", 1).over(w_blk).alias("_carry_prev"))
-        carry = blocks.select(*carry_cols)
+        # The first block of a key has nothing before it.
+        carry = blocks.select(*carry_cols).where(F.col("_cblk") != F.lit(0))
         cond = _null_safe_on(out, carry, [(k, f"_ck{i}") for i, k in enumerate(keys)]) & (
             out["_blk"] == carry["_cblk"])
         out = out.join(carry, cond, "left").drop(*[f"_ck{i}" for i in range(len(keys))], "_cblk")
@@ -172,7 +205,8 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
 
 
 def with_stream_time(df: DataFrame, ts: str = "ts", seq: str = "seq",
-                     name: str = "stream_time", split: Split | None = None) -> DataFrame:
+                     name: str = "stream_time", split: Split | None = None,
+                     layout: Layout | None = None) -> DataFrame:
     """Add the stream time of every record: the largest event time seen so far.
 
     "So far" means over records with ``seq`` up to and including its own, so
@@ -180,4 +214,4 @@ def with_stream_time(df: DataFrame, ts: str = "ts", seq: str = "seq",
     the time already reached by the records before it.  The log is one
     sequence; it is cut into blocks of arrival order (see ``running``).
     """
-    return running(df, [], [F.col(seq)], {name: ("max", F.col(ts))}, split=split)
+    return running(df, [], [F.col(seq)], {name: ("max", F.col(ts))}, split=split, layout=layout)

@@ -11,26 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.functions.codecs import decode_shot
-from keyflow.operators.ordered import Split, running
-from keyflow.sources.logs import distinct_records, read_log
+from keyflow.functions.codecs import decode_shot, parse_payload
+from keyflow.operators.ordered import Split, layout_of, running
+from keyflow.sources.logs import read_distinct
 
 COUNTED_SHOTS = 10
 BOARD_MIN_BEST = 8
 IN_PROGRESS = "PROGRESS"
 
 
-def shot_log(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_records(read_log(spark, root, "shot_log"))
+def shot_log(spark: SparkSession, root: str, where=None) -> DataFrame:
+    """Distinct shot records (optionally only those matching ``where``)."""
+    return read_distinct(spark, root, "shot_log", where)
 
 
 def decoded(df: DataFrame) -> DataFrame:
     """Each record with its decoded shot, delete and corrupt flags and raw text."""
-    shot = decode_shot(F.col("value"))
-    return df.select("seq", "ts", "key", shot.player_name.alias("player_name"),
-                     shot.score.alias("score"), shot.isNull().alias("deleted"),
-                     (F.col("value").isNotNull() & shot.isNull()).alias("corrupt"),
-                     F.col("value").alias("raw"))
+    # Parse once, decode once: each step is its own projection, so the
+    # (costly) JSON parse and validation are not repeated per output column.
+    parsed = df.withColumn("_v", parse_payload(F.col("value")))
+    shots = parsed.withColumn("_shot", decode_shot(F.col("value"), F.col("_v")))
+    shot = F.col("_shot")
+    return shots.select("seq", "ts", "key", shot.player_name.alias("player_name"),
+                        shot.score.alias("score"), shot.isNull().alias("deleted"),
+                        (F.col("value").isNotNull() & shot.isNull()).alias("corrupt"),
+                        F.col("value").alias("raw"))
 
 
 def scoreboard(df: DataFrame, split: Split | None = None) -> DataFrame:
@@ -42,10 +47,13 @@ def scoreboard(df: DataFrame, split: Split | None = None) -> DataFrame:
     rows.
     """
     rows = decoded(df.where(F.col("key").isNotNull()))
+    # One measurement serves both scans: the second runs over a subset of the
+    # rows, and a hot game can only belong to a hot player.
+    layout = layout_of(rows, ["key"], F.col("seq"), split)
     games = running(rows, ["key"], [F.col("seq")],
-                    aggs={"game": ("sum", F.col("deleted").cast("long"))}, split=split)
+                    aggs={"game": ("sum", F.col("deleted").cast("long"))}, layout=layout)
     shots = running(games.where(~F.col("deleted")), ["key", "game"], [F.col("seq")],
-                    aggs={"shot": ("count", F.lit(1))}, split=split)
+                    aggs={"shot": ("count", F.lit(1))}, layout=layout)
     counted = shots.where(F.col("shot") <= COUNTED_SHOTS)
     so_far = (Window.partitionBy("key", "game").orderBy("shot")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -67,7 +75,7 @@ def shot_json_decode(spark: SparkSession, root: str) -> DataFrame:
 
 def game_scoreboard(spark: SparkSession, root: str) -> DataFrame:
     """Running statistics of each player's unfinished game, while its best is at least 8."""
-    return scoreboard(shot_log(spark, root))
+    return scoreboard(shot_log(spark, root, F.col("key").isNotNull()))
 
 
 # -- reference SQL (DuckDB) ------------------------------------------------------

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.changelog import table_snapshot
 from keyflow.operators.joins import as_of
-from keyflow.operators.ordered import Split, running, with_stream_time
+from keyflow.operators.ordered import Layout, Split, layout_of, running, with_stream_time
 from keyflow.operators.windows import closed, windowed_counts
-from keyflow.sources.logs import distinct_records, read_log
+from keyflow.sources.logs import read_distinct, read_log
 
 WINDOW = "1 minute"
 GRACE_MS = 1_000
@@ -30,20 +30,29 @@ JOINED_COLUMNS = ["key", "patient_id", "patient_name", "patient_age", "sick_room
 
 
 def heartbeats(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_records(read_log(spark, root, "heartbeats"))
+    """Distinct beats that name a patient."""
+    return read_distinct(spark, root, "heartbeats", F.col("patient_id").isNotNull())
 
 
 def patient_changes(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_records(read_log(spark, root, "patient_changes"))
+    """Distinct patient changes with a key (null keys are not part of the table)."""
+    return read_distinct(spark, root, "patient_changes", F.col("key").isNotNull())
 
 
 def room_changes(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_records(read_log(spark, root, "room_changes"))
+    """Distinct room changes with a key."""
+    return read_distinct(spark, root, "room_changes", F.col("key").isNotNull())
 
 
-def beat_counts(beats: DataFrame, split: Split | None = None) -> DataFrame:
+def beat_layout(spark: SparkSession, root: str, split: Split | None = None) -> Layout:
+    """How to cut the stream-time scan of beats, measured on the log as stored."""
+    raw = read_log(spark, root, "heartbeats").where(F.col("patient_id").isNotNull())
+    return layout_of(raw, [], F.col("seq"), split)
+
+
+def beat_counts(beats: DataFrame, split: Split | None = None, layout: Layout | None = None) -> DataFrame:
     """Counted beats per patient and minute window, open windows included."""
-    timed = with_stream_time(beats.where(F.col("patient_id").isNotNull()), split=split)
+    timed = with_stream_time(beats.where(F.col("patient_id").isNotNull()), split=split, layout=layout)
     return windowed_counts(timed, "patient_id", WINDOW, grace_ms=GRACE_MS, count_name="heart_beats")
 
 
@@ -57,15 +66,20 @@ def patient_room_table(patients: DataFrame, rooms: DataFrame) -> DataFrame:
 
 
 def alerts(beats: DataFrame, patients: DataFrame, rooms: DataFrame,
-           split: Split | None = None) -> DataFrame:
+           split: Split | None = None, layout: Layout | None = None,
+           horizon: DataFrame | None = None) -> DataFrame:
     """High-beat windows, closed, enriched with patient and room as of the window's end.
 
     The tables are read as they stood at the window end: per key, the row with
     the greatest seq among rows with event time before the end.  Unknown or
-    deleted patients and rooms give no alert.
+    deleted patients and rooms give no alert.  ``horizon`` is a frame with the
+    same largest ``ts`` as ``beats`` that is cheaper to scan (the stored log).
     """
-    counts = beat_counts(beats, split).where(F.col("heart_beats") > CANDIDATE_BEATS_ABOVE)
-    counts = closed(counts, "window_end", GRACE_MS, beats.select(F.max("ts")).scalar())
+    counts = beat_counts(beats, split, layout).where(F.col("heart_beats") > CANDIDATE_BEATS_ABOVE)
+    # Candidates are few (one row per patient and busy minute); keeping them
+    # lets the lookups measure and scan them without recounting every beat.
+    last = (beats if horizon is None else horizon).select(F.max("ts")).scalar()
+    counts = closed(counts, "window_end", GRACE_MS, last).persist()
     with_patient = as_of(counts, patients, F.col("patient_id"), F.col("window_end"), F.col("key"),
                          F.col("ts"), F.col("seq"), ["deleted", *PATIENT_PAYLOAD], split=split)
     with_patient = (with_patient.where(F.col("match").isNotNull() & ~F.col("match.deleted"))
@@ -123,12 +137,13 @@ def joined_changes(patients: DataFrame, rooms: DataFrame, split: Split | None =
 
 def heartbeat_window_state(spark: SparkSession, root: str) -> DataFrame:
     """Per-patient minute counts as the monitor's window state holds them."""
-    return beat_counts(heartbeats(spark, root))
+    return beat_counts(heartbeats(spark, root), layout=beat_layout(spark, root))
 
 
 def heartbeat_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts for patients with high heartbeats in a closed minute."""
-    return alerts(heartbeats(spark, root), patient_changes(spark, root), room_changes(spark, root))
+    return alerts(heartbeats(spark, root), patient_changes(spark, root), room_changes(spark, root),
+                  layout=beat_layout(spark, root), horizon=read_log(spark, root, "heartbeats"))
 
 
 def patient_room_join(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from keyflow.functions.codecs import PURCHASE_FIELDS, decode_purchase, encode_pu
 from keyflow.functions.retail import mask_card, purchase_total, route_department
 from keyflow.functions.retail import reward_points as points_of
 from keyflow.operators.ordered import Split, running
-from keyflow.sources.logs import distinct_records, read_log
+from keyflow.sources.logs import read_distinct
 
 PURCHASE_COLUMNS = ["seq", "ts", "first_name", "last_name", "customer_id", "credit_card_number",
                     "item_purchased", "department", "quantity", "price", "purchase_date", "zip_code"]
@@ -23,9 +23,9 @@ KEYED_PRICE_ABOVE = 5.0
 ROUTES = {"coffee": "COFFEE", "electronics": "ELECT"}
 
 
-def purchases(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct purchases with masked card numbers."""
-    return mask(distinct_records(read_log(spark, root, "purchase_log")))
+def purchases(spark: SparkSession, root: str, where=None) -> DataFrame:
+    """Distinct purchases (optionally only those matching ``where``) with masked card numbers."""
+    return mask(read_distinct(spark, root, "purchase_log", where))
 
 
 def mask(df: DataFrame) -> DataFrame:
@@ -112,22 +112,23 @@ def reward_points(spark: SparkSession, root: str) -> DataFrame:
 
 def keyed_purchases(spark: SparkSession, root: str) -> DataFrame:
     """Masked purchases above 5.00 a unit, keyed by customer and purchase date."""
-    return keyed(purchases(spark, root))
+    return keyed(purchases(spark, root, F.col("price") > KEYED_PRICE_ABOVE))
 
 
 def department_routes(spark: SparkSession, root: str) -> DataFrame:
     """Coffee and electronics purchases, department matched ignoring case."""
-    return routed(purchases(spark, root), ignore_case=True)
+    wanted = F.lower(F.col("department")).isin(*[d.lower() for d in ROUTES.values()])
+    return routed(purchases(spark, root, wanted), ignore_case=True)
 
 
 def retail_loyalty(spark: SparkSession, root: str) -> DataFrame:
     """Running reward-point totals per customer."""
-    return loyalty(purchases(spark, root))
+    return loyalty(purchases(spark, root, F.col("customer_id").isNotNull()))
 
 
 def customer_reward_balances(spark: SparkSession, root: str) -> DataFrame:
     """Current reward-point balance and purchase count of every customer."""
-    points = rewards(purchases(spark, root).where(F.col("customer_id").isNotNull()))
+    points = rewards(purchases(spark, root, F.col("customer_id").isNotNull()))
     return (points.groupBy("customer_id")
             .agg(F.sum(F.col("reward_points").cast("long")).alias("total_points"),
                  F.count(F.lit(1)).alias("purchases")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.staff import salary_title
 from keyflow.operators.changelog import signed_regroup, table_snapshot
 from keyflow.operators.ordered import Split, running
-from keyflow.sources.logs import distinct_records, read_log
+from keyflow.sources.logs import read_distinct
 
 MONEY = "decimal(38,2)"
 # Employees of this department (any case, no trimming) up to this age are titled.
@@ -25,8 +25,8 @@ STAFF_COLUMNS = ["key", "emp_no", "name", "department", "age", "salary", "title"
 
 
 def staff_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct employee changelog records."""
-    return distinct_records(read_log(spark, root, "staff_changes"))
+    """Distinct employee changelog records with a key (null keys are not part of the table)."""
+    return read_distinct(spark, root, "staff_changes", F.col("key").isNotNull())
 
 
 def snapshot(df: DataFrame) -> DataFrame:

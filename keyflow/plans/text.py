@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import text_or_null, upper_text, utf16_length, words
 from keyflow.operators.ordered import Split, running
-from keyflow.sources.logs import distinct_records, read_log
+from keyflow.sources.logs import read_distinct
 
 KEYWORD = "kafka"
 MIN_CLEAN_LENGTH = 5
@@ -23,28 +23,31 @@ DEFAULT_BRANCH = "default"
 PRINT_LABEL = "filtering"
 
 
-def lines(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct text lines of the log under ``root``."""
-    return distinct_records(read_log(spark, root, "text_lines"))
+def lines(spark: SparkSession, root: str, where=None) -> DataFrame:
+    """Distinct text lines of the log under ``root`` (optionally only those matching ``where``)."""
+    return read_distinct(spark, root, "text_lines", where)
+
+
+def _kept(value):
+    return value.isNotNull() & (utf16_length(value) > MIN_CLEAN_LENGTH)
 
 
 # -- line jobs ---------------------------------------------------------------
 
 def clean(df: DataFrame) -> DataFrame:
     """Non-null lines longer than five UTF-16 units, upper-cased."""
-    return (df.where(F.col("value").isNotNull() & (utf16_length(F.col("value")) > MIN_CLEAN_LENGTH))
-            .select("seq", "key", upper_text(F.col("value")).alias("value")))
+    return df.where(_kept(F.col("value"))).select("seq", "key", upper_text(F.col("value")).alias("value"))
 
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
     """Keep non-null lines longer than five characters and upper-case them."""
-    return clean(lines(spark, root))
+    return clean(lines(spark, root, _kept(F.col("value"))))
 
 
 def line_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Records seen before and after the clean-text filter, as one row."""
     df = lines(spark, root)
-    kept = F.col("value").isNotNull() & (utf16_length(F.col("value")) > MIN_CLEAN_LENGTH)
+    kept = _kept(F.col("value"))
     return df.agg(F.count(F.lit(1)).alias("records_in"),
                   F.count_if(F.col("value").isNull()).alias("null_values"),
                   F.count_if(kept).alias("records_out"))
@@ -52,29 +55,27 @@ def line_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def keyword_filter(spark: SparkSession, root: str) -> DataFrame:
     """Lines containing the keyword (case-sensitive substring)."""
-    df = lines(spark, root)
-    return df.where(F.col("value").contains(KEYWORD)).select("seq", "key", "value")
+    df = lines(spark, root, F.col("value").contains(KEYWORD))
+    return df.select("seq", "key", "value")
 
 
 def keyword_filter_not(spark: SparkSession, root: str) -> DataFrame:
     """The complement of ``keyword_filter``: null lines are kept."""
-    df = lines(spark, root)
-    return (df.where(~F.coalesce(F.col("value").contains(KEYWORD), F.lit(False)))
-            .select("seq", "key", "value"))
+    df = lines(spark, root, ~F.coalesce(F.col("value").contains(KEYWORD), F.lit(False)))
+    return df.select("seq", "key", "value")
 
 
 def labelled_print(spark: SparkSession, root: str) -> DataFrame:
     """Keyword lines rendered as labelled console lines: '[label]: key, value'."""
-    df = lines(spark, root)
+    df = lines(spark, root, F.col("value").contains(KEYWORD))
     line = F.format_string(f"[{PRINT_LABEL}]: %s, %s", text_or_null(F.col("key")), F.col("value"))
-    return df.where(F.col("value").contains(KEYWORD)).select("seq", line.alias("line"))
+    return df.select("seq", line.alias("line"))
 
 
 def line_lengths(spark: SparkSession, root: str) -> DataFrame:
     """Each line re-keyed by its own text, its UTF-16 length as the value."""
-    df = lines(spark, root)
-    return (df.where(F.col("value").isNotNull())
-            .select("seq", F.col("value").alias("key"), utf16_length(F.col("value")).alias("length")))
+    df = lines(spark, root, F.col("value").isNotNull())
+    return df.select("seq", F.col("value").alias("key"), utf16_length(F.col("value")).alias("length"))
 
 
 def upper_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -17,19 +17,21 @@ from keyflow.functions.text import first_field
 from keyflow.operators.changelog import change_stream, latest_per_key, table_snapshot
 from keyflow.operators.joins import as_of, checked_broadcast, interval_join
 from keyflow.operators.ordered import Split
-from keyflow.sources.logs import distinct_records, read_log
+from keyflow.sources.logs import read_distinct
 
 JOIN_BOUND_MS = 60_000
 PAIR_SEPARATOR = "---"
 ENRICH_SEPARATOR = " come from "
 
 
-def user_info(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_records(read_log(spark, root, "user_info"))
+def user_info(spark: SparkSession, root: str, where=None) -> DataFrame:
+    """Distinct user-info records (optionally only those matching ``where``)."""
+    return read_distinct(spark, root, "user_info", where)
 
 
-def user_address(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_records(read_log(spark, root, "user_address"))
+def user_address(spark: SparkSession, root: str, where=None) -> DataFrame:
+    """Distinct user-address records (optionally only those matching ``where``)."""
+    return read_distinct(spark, root, "user_address", where)
 
 
 def value_table(df: DataFrame) -> DataFrame:
@@ -48,24 +50,25 @@ def users_by_id(df: DataFrame) -> DataFrame:
 
 def user_table_from_stream(spark: SparkSession, root: str) -> DataFrame:
     """The keyless user-info stream as a table of users keyed by id."""
-    return users_by_id(user_info(spark, root)).select("user_id", "value", "seq")
+    return users_by_id(user_info(spark, root, F.col("value").isNotNull())).select("user_id", "value", "seq")
 
 
 def address_table_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The user-address log read as a table."""
-    return value_table(user_address(spark, root)).select("key", "value", "seq")
+    return value_table(user_address(spark, root, F.col("key").isNotNull())).select("key", "value", "seq")
 
 
 def address_changelog(spark: SparkSession, root: str, split: Split | None = None) -> DataFrame:
     """Every change of the user-address table, deletes of live keys included."""
-    rows = user_address(spark, root).select("seq", "key", "value")
+    rows = user_address(spark, root, F.col("key").isNotNull()).select("seq", "key", "value")
     return change_stream(rows, F.col("value").isNull(), split=split).select("seq", "key", "value", "deleted")
 
 
 def user_table_join(spark: SparkSession, root: str) -> DataFrame:
     """Inner join of the user-info and user-address tables on their keys."""
-    info = value_table(user_info(spark, root)).select("key", F.col("value").alias("info"))
-    addr = value_table(user_address(spark, root)).select("key", F.col("value").alias("address"))
+    keyed = F.col("key").isNotNull()
+    info = value_table(user_info(spark, root, keyed)).select("key", F.col("value").alias("info"))
+    addr = value_table(user_address(spark, root, keyed)).select("key", F.col("value").alias("address"))
     return info.join(addr, "key").select(
         "key", F.concat(F.col("info"), F.lit(ENRICH_SEPARATOR), F.col("address")).alias("joined"))
 
@@ -73,10 +76,10 @@ def user_table_join(spark: SparkSession, root: str) -> DataFrame:
 # -- interval joins ----------------------------------------------------------------
 
 def _sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    left = (user_info(spark, root).where(F.col("value").isNotNull())
+    left = (user_info(spark, root, F.col("value").isNotNull())
             .select(F.col("seq").alias("left_seq"), first_field(F.col("value")).alias("user_id"),
                     F.col("ts").alias("left_ts"), F.col("value").alias("left_value")))
-    right = (user_address(spark, root).where(F.col("value").isNotNull())
+    right = (user_address(spark, root, F.col("value").isNotNull())
              .select(F.col("seq").alias("right_seq"), first_field(F.col("value")).alias("user_id"),
                      F.col("ts").alias("right_ts"), F.col("value").alias("right_value")))
     return left, right
@@ -132,9 +135,9 @@ def user_interval_join_left_eager(spark: SparkSession, root: str) -> DataFrame:
 # -- stream-table joins --------------------------------------------------------------
 
 def _enriched(spark: SparkSession, root: str, split: Split | None = None) -> DataFrame:
-    info = (user_info(spark, root).where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    info = (user_info(spark, root, F.col("key").isNotNull() & F.col("value").isNotNull())
             .select(F.col("seq").alias("info_seq"), "key", F.col("value").alias("info_value")))
-    table = user_address(spark, root).select("seq", "key", "value")
+    table = user_address(spark, root, F.col("key").isNotNull()).select("seq", "key", "value")
     found = as_of(info, table, F.col("key"), F.col("info_seq"), F.col("key"), F.col("seq"),
                   F.col("seq"), ["value"], strict=True, split=split)
     return found.withColumn("address", F.col("match.value")).drop("match")
@@ -158,9 +161,10 @@ def user_address_enrich_left(spark: SparkSession, root: str) -> DataFrame:
 
 def user_address_global_join(spark: SparkSession, root: str) -> DataFrame:
     """Info events joined to a fully loaded, replicated address table by key."""
-    info = (user_info(spark, root).where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    info = (user_info(spark, root, F.col("key").isNotNull() & F.col("value").isNotNull())
             .select(F.col("seq").alias("info_seq"), "key", F.col("value").alias("info_value")))
-    table = value_table(user_address(spark, root)).select("key", F.col("value").alias("address"))
+    table = value_table(user_address(spark, root, F.col("key").isNotNull())).select(
+        "key", F.col("value").alias("address"))
     return info.join(checked_broadcast(table), "key").select(
         "info_seq", "key", F.concat("info_value", F.lit(ENRICH_SEPARATOR), "address").alias("joined"))
 

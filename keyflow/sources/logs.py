@@ -7,7 +7,7 @@ malformed file fails fast instead of silently changing column types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _ENVELOPE = "seq BIGINT, ts TIMESTAMP"
 _CHANGELOG = _ENVELOPE + ", key STRING, deleted BOOLEAN"
@@ -49,6 +49,20 @@ def distinct_records(df: DataFrame, seq: str = "seq") -> DataFrame:
 
     One shuffle on ``seq``; arrival numbers are spread evenly, so no task gets a
     hot group.  Map-side partial aggregation removes copies inside each input
-    split before the exchange.
+    split before the exchange, and only the columns a job uses are shuffled
+    (the optimizer prunes the others through the aggregate).
     """
     return df.dropDuplicates([seq])
+
+
+def read_distinct(spark: SparkSession, root: str, name: str, where: Column | None = None) -> DataFrame:
+    """Distinct records of log ``name`` that satisfy the row predicate ``where``.
+
+    A predicate on a row's own columns gives the same answer for every copy of
+    a record, so it is applied before de-duplication: the Parquet scan can use
+    it, and only matching rows are shuffled.
+    """
+    df = read_log(spark, root, name)
+    if where is not None:
+        df = df.where(where)
+    return distinct_records(df)
