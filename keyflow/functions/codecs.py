@@ -33,7 +33,8 @@ PURCHASE_SCHEMA = ("firstName STRING, lastName STRING, customerId STRING, credit
                    "purchaseDate TIMESTAMP, zipCode STRING")
 # ISO-8601 with milliseconds and offset, e.g. 2026-06-01T00:00:02.440+00:00.
 ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSSxxx"
-JSON_OPTIONS = {"timestampFormat": ISO_MILLIS, "ignoreNullFields": "false"}
+# Dates are written in UTC whatever the session time zone.
+JSON_OPTIONS = {"timestampFormat": ISO_MILLIS, "ignoreNullFields": "false", "timeZone": "UTC"}
 
 
 def _type_of(v: Column, path: str) -> Column:
@@ -79,4 +80,4 @@ def encode_purchase(masked_card: Column) -> Column:
 
 def decode_purchase(text: Column) -> Column:
     """Typed purchase struct (wire names) from its JSON text."""
-    return F.from_json(text, PURCHASE_SCHEMA, {"timestampFormat": ISO_MILLIS})
+    return F.from_json(text, PURCHASE_SCHEMA, {"timestampFormat": ISO_MILLIS, "timeZone": "UTC"})
