@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keyflow.plans import games, retail, sales, text
+from keyflow.plans import games, retail, sales, staff, text, users
 from keyflow.sources.logs import read_log
 from keyflow.streaming import jobs
 from tests.conftest import data_root
@@ -96,6 +96,13 @@ def test_retail_fanout_outputs_equal_batch(spark):
      ["seq", "user_name", "department", "sales_amount", "total_sales_amount"]),
     ("purchase_log", jobs.loyalty_points, retail.retail_loyalty,
      ["seq", "customer_id", "purchase_total", "reward_points", "total_points"]),
+    ("user_address", jobs.address_changes, users.address_changelog, ["seq", "key", "value", "deleted"]),
+    ("staff_changes", jobs.regroup_changes, staff.department_regroup_changes,
+     ["seq", "sign", "key", "department", "salary"]),
+    ("staff_changes", jobs.title_changes, staff.employee_title_changes,
+     ["seq", "key", "deleted", "emp_no", "name", "department", "age", "salary", "title", "total_salary"]),
+    ("seller_sales", jobs.champion_changes, sales.sales_champion_changes,
+     ["department", "user_name", "total_sales_amount", "seq"]),
 ])
 def test_ordered_folds_stream_equals_batch(spark, name, make, batch, cols):
     folder = replay_folder(spark, name)
@@ -121,3 +128,15 @@ def test_wallclock_stream_counts_every_addressed_hit(spark):
     last = got.groupBy("remote_address", "window_start").agg(F.max_by("hits", "batch").alias("hits"))
     want = read_log(spark, f"{data_root()}/odd", "web_hits").where(F.col("remote_address").isNotNull())
     assert last.agg(F.sum("hits")).first()[0] == want.dropDuplicates(["seq"]).count()
+
+
+def test_department_headcount_stream_keeps_emptied_departments(spark):
+    folder = replay_folder(spark, "staff_changes")
+    sink, _ = run_to_end(jobs.department_headcount(jobs.stream_log(spark, folder, "staff_changes", 1)),
+                         "headcount", "update")
+    last = (spark.read.parquet(sink).groupBy("department")
+            .agg(F.max_by(F.struct("headcount", F.col("total_salary").cast("double").alias("t")), "batch").alias("s"))
+            .select("department", "s.headcount", "s.t"))
+    want = (staff.department_headcount(spark, f"{data_root()}/odd")
+            .join(staff.department_salary_totals(spark, f"{data_root()}/odd"), "department"))
+    assert rows(last, ["department", "headcount", "t"]) == rows(want, ["department", "headcount", "total_salary"])
