@@ -76,11 +76,20 @@ def alerts(beats: DataFrame, patients: DataFrame, rooms: DataFrame,
     same largest ``ts`` as ``beats`` that is cheaper to scan (the stored log).
     """
     counts = beat_counts(beats, split, layout).where(F.col("heart_beats") > CANDIDATE_BEATS_ABOVE)
+    last = (beats if horizon is None else horizon).select(F.max("ts")).scalar()
     # Candidates are few (one row per patient and busy minute); keeping them
     # lets the lookups measure and scan them without recounting every beat.
-    last = (beats if horizon is None else horizon).select(F.max("ts")).scalar()
-    counts = closed(counts, "window_end", GRACE_MS, last).persist()
-    with_patient = as_of(counts, patients, F.col("patient_id"), F.col("window_end"), F.col("key"),
+    candidates = closed(counts, "window_end", GRACE_MS, last).persist()
+    return enrich_alerts(candidates, patients, rooms, split)
+
+
+def enrich_alerts(candidates: DataFrame, patients: DataFrame, rooms: DataFrame,
+                  split: Split | None = None) -> DataFrame:
+    """Join closed high-beat windows to patient and room as of each window's end, then alert.
+
+    ``candidates``: patient_id, window_start, window_end, heart_beats.
+    """
+    with_patient = as_of(candidates, patients, F.col("patient_id"), F.col("window_end"), F.col("key"),
                          F.col("ts"), F.col("seq"), ["deleted", *PATIENT_PAYLOAD], split=split)
     with_patient = (with_patient.where(F.col("match").isNotNull() & ~F.col("match.deleted"))
                     .select("patient_id", "window_start", "window_end", "heart_beats",

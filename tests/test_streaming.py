@@ -140,3 +140,26 @@ def test_department_headcount_stream_keeps_emptied_departments(spark):
     want = (staff.department_headcount(spark, f"{data_root()}/odd")
             .join(staff.department_salary_totals(spark, f"{data_root()}/odd"), "department"))
     assert rows(last, ["department", "headcount", "t"]) == rows(want, ["department", "headcount", "total_salary"])
+
+
+def test_heartbeat_alert_stream_emits_each_alert_once(spark):
+    from keyflow.plans import health
+    beats = replay_folder(spark, "heartbeats")
+    patients = tempfile.mkdtemp(prefix="keyflow-patients-")
+    rooms = tempfile.mkdtemp(prefix="keyflow-rooms-")
+    read_log(spark, f"{data_root()}/odd", "patient_changes").write.mode("overwrite").parquet(patients)
+    read_log(spark, f"{data_root()}/odd", "room_changes").write.mode("overwrite").parquet(rooms)
+    out = tempfile.mkdtemp(prefix="keyflow-alerts-")
+    counts = jobs.heartbeat_counts(jobs.stream_log(spark, beats, "heartbeats", 1, watermark="1 second"))
+    query = (counts.writeStream.outputMode("append")
+             .option("checkpointLocation", tempfile.mkdtemp(prefix="keyflow-ckpt-beats-"))
+             .foreachBatch(jobs.heartbeat_alert_writer(patients, rooms, out)).trigger(availableNow=True).start())
+    query.awaitTermination(300)
+    got = spark.read.parquet(out).drop("batch")
+    assert got.count() == got.select("patient_id", "window_start").distinct().count()
+    batch_alerts = health.heartbeat_alerts(spark, f"{data_root()}/odd")
+    # The stream counts by the per-batch watermark, which drops fewer late beats
+    # than the per-record stream time; alerts agree on every window both report.
+    both = got.join(batch_alerts, ["patient_id", "window_start"])
+    assert both.count() > 0
+    assert both.where(got["patient_name"] != batch_alerts["patient_name"]).count() == 0
