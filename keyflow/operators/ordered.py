@@ -45,12 +45,13 @@ class Split:
 
     ``block_rows`` -- target rows per block of a hot key (and the size above
     which a key is hot).  ``max_hot_keys`` bounds the broadcast hot-key table.
-    ``max_blocks`` bounds the number of blocks per key.
+    ``max_blocks`` bounds the number of blocks per key, and so the carry table
+    (one small row per block).
     """
 
     block_rows: int = 1 << 20
     max_hot_keys: int = 4096
-    max_blocks: int = 1 << 14
+    max_blocks: int = 1 << 20
 
 
 DEFAULT_SPLIT = Split()
@@ -77,9 +78,11 @@ def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Iterable[tuple[str,
 class Layout:
     """How a scan is cut: the range and count of the first order column, and hot keys.
 
-    ``hot`` lists the hot values of ``hot_keys`` (at most ``max_hot_keys``
-    tuples); ``None`` means nothing is split.  For a keyless scan, ``hot_keys``
-    is empty and ``hot`` is ``[()]`` when the whole sequence is split.
+    ``hot`` lists the hot values of ``hot_keys`` with their block counts (at
+    most ``max_hot_keys`` entries of ``(key tuple, blocks)``); ``None`` means
+    nothing is split.  For a keyless scan, ``hot_keys`` is empty and ``hot`` is
+    ``[((), nblocks)]`` when the whole sequence is split.  Each hot key is cut
+    into its own number of blocks, so blocks hold about ``block_rows`` rows.
     """
 
     lo: int
@@ -109,10 +112,10 @@ def layout_of(df: DataFrame, keys: list[str], first: Column | str, split: Split
     if nblocks == 1:
         return Layout(lo, hi, n, 1, tuple(keys), None)
     if not keys:
-        return Layout(lo, hi, n, nblocks, (), [()])
+        return Layout(lo, hi, n, nblocks, (), [((), nblocks)])
     threshold = max(split.block_rows, math.ceil(n / split.max_hot_keys))
-    hot = [tuple(r) for r in df.groupBy(*keys).count().where(F.col("count") > threshold)
-           .select(*keys).collect()]
+    hot = [(tuple(r[k] for k in keys), max(1, min(split.max_blocks, math.ceil(r["count"] / split.block_rows))))
+           for r in df.groupBy(*keys).count().where(F.col("count") > threshold).collect()]
     return Layout(lo, hi, n, nblocks, tuple(keys), hot or None)
 
 
@@ -142,19 +145,23 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
     if hot is None:
         d = d.withColumn("_blk", F.lit(0).cast("long"))
     else:
-        width = (layout.hi - layout.lo) // layout.nblocks + 1
-        cut = F.floor((F.col("_pos") - F.lit(layout.lo)) / F.lit(width)).cast("long")
+        span = layout.hi - layout.lo
         if layout.hot_keys:
-            schema = d.select(*layout.hot_keys).schema
-            table = d.sparkSession.createDataFrame(hot, schema).select(
-                *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(layout.hot_keys)], F.lit(True).alias("_hot"))
+            schema = d.select(*layout.hot_keys).schema.add("_width", "long")
+            rows = [(*values, span // blocks + 1) for values, blocks in hot]
+            table = d.sparkSession.createDataFrame(rows, schema).select(
+                *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(layout.hot_keys)], "_width",
+                F.lit(True).alias("_hot"))
             # At most max_hot_keys rows by construction of the threshold.
             d = (d.join(F.broadcast(table),
                         _null_safe_on(d, table, [(k, f"_hk{i}") for i, k in enumerate(layout.hot_keys)]), "left")
                  .drop(*[f"_hk{i}" for i in range(len(layout.hot_keys))]))
+            cut = F.floor((F.col("_pos") - F.lit(layout.lo)) / F.col("_width")).cast("long")
             d = d.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
-            d = d.withColumn("_blk", F.when(F.col("_hot"), cut).otherwise(F.lit(0).cast("long")))
+            d = d.withColumn("_blk", F.when(F.col("_hot"), cut).otherwise(F.lit(0).cast("long"))).drop("_width")
         else:
+            width = span // hot[0][1] + 1
+            cut = F.floor((F.col("_pos") - F.lit(layout.lo)) / F.lit(width)).cast("long")
             d = d.withColumn("_hot", F.lit(True)).withColumn("_blk", cut)
 
     part = [*keys, "_blk"]
