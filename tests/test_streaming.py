@@ -103,6 +103,8 @@ def test_retail_fanout_outputs_equal_batch(spark):
      ["seq", "key", "deleted", "emp_no", "name", "department", "age", "salary", "title", "total_salary"]),
     ("seller_sales", jobs.champion_changes, sales.sales_champion_changes,
      ["department", "user_name", "total_sales_amount", "seq"]),
+    ("text_lines", jobs.word_occurrence_numbers, text.word_occurrence_numbers,
+     ["seq", "position", "word", "occurrence"]),
 ])
 def test_ordered_folds_stream_equals_batch(spark, name, make, batch, cols):
     folder = replay_folder(spark, name)
@@ -163,3 +165,27 @@ def test_heartbeat_alert_stream_emits_each_alert_once(spark):
     both = got.join(batch_alerts, ["patient_id", "window_start"])
     assert both.count() > 0
     assert both.where(got["patient_name"] != batch_alerts["patient_name"]).count() == 0
+
+
+def test_user_table_stream_ends_equal_to_batch(spark):
+    folder = replay_folder(spark, "user_info")
+    stream = jobs.stream_log(spark, folder, "user_info", 1)
+    keyed = stream.where(F.col("value").isNotNull()).select(
+        F.substring_index("value", ",", 1).alias("user_id"), "value", "seq")
+    sink, _ = run_to_end(jobs.latest_per_key(keyed, "user_id"), "user_table", "update")
+    last = spark.read.parquet(sink).groupBy("user_id").agg(F.max_by(F.struct("value", "seq"), "batch").alias("r"))
+    want = users.user_table_from_stream(spark, f"{data_root()}/odd")
+    assert rows(last.select("user_id", "r.value", "r.seq"), ["user_id", "value", "seq"]) == \
+        rows(want, ["user_id", "value", "seq"])
+
+
+def test_window_state_holds_open_and_closed_counts(spark):
+    folder = replay_folder(spark, "heartbeats")
+    ckpt = tempfile.mkdtemp(prefix="keyflow-ckpt-window-")
+    counts = jobs.heartbeat_counts(jobs.stream_log(spark, folder, "heartbeats", 1, watermark="1 second"))
+    sink, _ = run_to_end(counts, "window_state", "append", checkpoint=ckpt)
+    open_windows = jobs.window_state(spark, ckpt, "patient_id", "heart_beats")
+    emitted = spark.read.parquet(sink)
+    every = open_windows.unionByName(emitted.select(*open_windows.columns))
+    assert open_windows.count() > 0
+    assert every.select("patient_id", "window_start").distinct().count() == every.count()
