@@ -82,3 +82,12 @@ def test_unique_visitor_estimates_are_within_bounds(spark, folder):
         want_views, want_visitors = exact[key]
         assert views == want_views
         assert abs(visitors - want_visitors) <= max(2, 0.05 * want_visitors)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_wallclock_counts_cover_every_addressed_hit_once(spark, folder):
+    root = f"{data_root()}/{folder}"
+    counts = traffic.wallclock_hit_counts(spark, root)
+    total = counts.agg(F.sum("hits")).first()[0]
+    assert total == traffic.addressed(spark, root).count()
+    assert counts.count() == counts.select("remote_address", "window_start").distinct().count()
