@@ -189,3 +189,16 @@ def test_window_state_holds_open_and_closed_counts(spark):
     every = open_windows.unionByName(emitted.select(*open_windows.columns))
     assert open_windows.count() > 0
     assert every.select("patient_id", "window_start").distinct().count() == every.count()
+
+
+def test_stateful_job_resumes_from_its_checkpoint(spark):
+    folder = replay_folder(spark, "shot_log", last=2)
+    sink, ckpt = run_to_end(jobs.game_scoreboard(jobs.stream_log(spark, folder, "shot_log", 1)), "games_first")
+    replay_folder(spark, "shot_log", first=3, folder=folder)
+    run_to_end(jobs.game_scoreboard(jobs.stream_log(spark, folder, "shot_log", 1)), "games_second",
+               checkpoint=ckpt, sink=sink)
+    cols = ["seq", "key", "player_name", "count", "best_score", "last_score", "status"]
+    got = spark.read.parquet(sink)
+    want = games.game_scoreboard(spark, f"{data_root()}/odd")
+    assert got.count() == want.count()
+    assert rows(got, cols) == rows(want, cols)
