@@ -189,10 +189,10 @@ HEARTBEAT_ALERTS_SQL = (
     "p AS (SELECT DISTINCT * FROM patient_changes WHERE key IS NOT NULL), "
     "r AS (SELECT DISTINCT * FROM room_changes WHERE key IS NOT NULL), "
     "kp AS (SELECT k.*, arg_max(p, p.seq) AS pr FROM k JOIN p ON p.key = k.patient_id "
-    "AND p.ts < k.window_end GROUP BY ALL), "
+    "AND epoch_ms(p.ts) < epoch_ms(k.window_end) GROUP BY ALL), "
     "kpl AS (SELECT * FROM kp WHERE NOT pr.deleted), "
     "kr AS (SELECT kpl.*, arg_max(r, r.seq) AS rr FROM kpl JOIN r ON r.key = kpl.pr.sick_room_id "
-    "AND r.ts < kpl.window_end GROUP BY ALL) "
+    "AND epoch_ms(r.ts) < epoch_ms(kpl.window_end) GROUP BY ALL) "
     "SELECT patient_id, window_start, window_end, heart_beats, pr.patient_name AS patient_name, "
     "pr.patient_age AS patient_age, pr.sick_room_id AS sick_room_id, rr.doctor_name AS doctor_name FROM kr "
     "WHERE NOT rr.deleted AND (heart_beats >= 100 OR pr.patient_age > 25)")

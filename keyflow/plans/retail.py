@@ -180,5 +180,5 @@ PURCHASE_JSON_ENCODE_SQL = (
     f"WITH {_MASKED} SELECT seq, json_object('firstName', first_name, 'lastName', last_name, "
     "'customerId', customer_id, 'creditCardNumber', credit_card_number, 'itemPurchased', item_purchased, "
     "'department', department, 'quantity', quantity, 'price', price, "
-    "'purchaseDate', strftime(purchase_date, '%Y-%m-%dT%H:%M:%S.%g+00:00'), 'zipCode', zip_code)::VARCHAR AS json "
+    "'purchaseDate', strftime(purchase_date AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g+00:00'), 'zipCode', zip_code)::VARCHAR AS json "
     "FROM m")
