@@ -221,3 +221,17 @@ def test_topic_records_decode_to_the_log_layout(spark):
     assert got[(1 << 40)] == ("e8", True, None, None)
     back = to_topic_records(log, F.col("key"), F.col("name"))
     assert back.columns == ["key", "value"]
+
+
+def test_lookup_join_stream_uses_the_current_address_table(spark):
+    info = replay_folder(spark, "user_info")
+    addresses = tempfile.mkdtemp(prefix="keyflow-addresses-")
+    read_log(spark, f"{data_root()}/odd", "user_address").write.mode("overwrite").parquet(addresses)
+    out = tempfile.mkdtemp(prefix="keyflow-lookup-")
+    query = (jobs.stream_log(spark, info, "user_info", 1).writeStream
+             .option("checkpointLocation", tempfile.mkdtemp(prefix="keyflow-ckpt-lookup-"))
+             .foreachBatch(jobs.address_lookup_writer(addresses, out)).trigger(availableNow=True).start())
+    query.awaitTermination(300)
+    got = spark.read.parquet(out).drop("batch")
+    want = users.user_address_global_join(spark, f"{data_root()}/odd")
+    assert rows(got, ["info_seq", "key", "joined"]) == rows(want, ["info_seq", "key", "joined"])
