@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.changelog import table_snapshot
 from keyflow.operators.joins import as_of
-from keyflow.operators.ordered import Layout, Split, layout_of, running, with_stream_time
-from keyflow.operators.windows import closed, windowed_counts
+from keyflow.operators.ordered import Split, running
+from keyflow.operators.windows import arrival_cutoffs, closed, counted_windows
 from keyflow.sources.logs import read_distinct, read_log
 
-WINDOW = "1 minute"
+WINDOW_MS = 60_000
 GRACE_MS = 1_000
 # Windows with more beats than this are candidates; alerts need this many beats
 # or a patient older than ALERT_AGE_ABOVE.
@@ -44,16 +44,17 @@ def room_changes(spark: SparkSession, root: str) -> DataFrame:
     return read_distinct(spark, root, "room_changes", F.col("key").isNotNull())
 
 
-def beat_layout(spark: SparkSession, root: str, split: Split | None = None) -> Layout:
-    """How to cut the stream-time scan of beats, measured on the log as stored."""
+def beat_cutoffs(spark: SparkSession, root: str, split: Split | None = None) -> DataFrame:
+    """Per minute window, the first arrival that closes it, measured on the stored beats."""
     raw = read_log(spark, root, "heartbeats").where(F.col("patient_id").isNotNull())
-    return layout_of(raw, [], F.col("seq"), split)
+    return arrival_cutoffs(raw, WINDOW_MS, WINDOW_MS, GRACE_MS, split=split)
 
 
-def beat_counts(beats: DataFrame, split: Split | None = None, layout: Layout | None = None) -> DataFrame:
-    """Counted beats per patient and minute window, open windows included."""
-    timed = with_stream_time(beats.where(F.col("patient_id").isNotNull()), split=split, layout=layout)
-    return windowed_counts(timed, "patient_id", WINDOW, grace_ms=GRACE_MS, count_name="heart_beats")
+def beat_counts(beats: DataFrame, split: Split | None = None, cutoffs: DataFrame | None = None) -> DataFrame:
+    """Counted beats per patient and minute window (1 s grace), open windows included."""
+    rows = beats.where(F.col("patient_id").isNotNull())
+    return counted_windows(rows, "patient_id", WINDOW_MS, WINDOW_MS, GRACE_MS, count_name="heart_beats",
+                           cutoffs=cutoffs, split=split)
 
 
 def patient_room_table(patients: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def patient_room_table(patients: DataFrame, rooms: DataFrame) -> DataFrame:
 
 
 def alerts(beats: DataFrame, patients: DataFrame, rooms: DataFrame,
-           split: Split | None = None, layout: Layout | None = None,
+           split: Split | None = None, cutoffs: DataFrame | None = None,
            horizon: DataFrame | None = None) -> DataFrame:
     """High-beat windows, closed, enriched with patient and room as of the window's end.
 
@@ -75,7 +76,7 @@ def alerts(beats: DataFrame, patients: DataFrame, rooms: DataFrame,
     deleted patients and rooms give no alert.  ``horizon`` is a frame with the
     same largest ``ts`` as ``beats`` that is cheaper to scan (the stored log).
     """
-    counts = beat_counts(beats, split, layout).where(F.col("heart_beats") > CANDIDATE_BEATS_ABOVE)
+    counts = beat_counts(beats, split, cutoffs).where(F.col("heart_beats") > CANDIDATE_BEATS_ABOVE)
     last = (beats if horizon is None else horizon).select(F.max("ts")).scalar()
     # Candidates are few (one row per patient and busy minute); keeping them
     # lets the lookups measure and scan them without recounting every beat.
@@ -146,13 +147,13 @@ def joined_changes(patients: DataFrame, rooms: DataFrame, split: Split | None =
 
 def heartbeat_window_state(spark: SparkSession, root: str) -> DataFrame:
     """Per-patient minute counts as the monitor's window state holds them."""
-    return beat_counts(heartbeats(spark, root), layout=beat_layout(spark, root))
+    return beat_counts(heartbeats(spark, root), cutoffs=beat_cutoffs(spark, root))
 
 
 def heartbeat_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts for patients with high heartbeats in a closed minute."""
     return alerts(heartbeats(spark, root), patient_changes(spark, root), room_changes(spark, root),
-                  layout=beat_layout(spark, root), horizon=read_log(spark, root, "heartbeats"))
+                  cutoffs=beat_cutoffs(spark, root), horizon=read_log(spark, root, "heartbeats"))
 
 
 def patient_room_join(spark: SparkSession, root: str) -> DataFrame:

@@ -71,3 +71,21 @@ def test_struct_maximum_keeps_latest_version(spark):
     got = running(df, ["k"], [F.col("seq")], aggs={"cur": ("max", F.struct("seq", "v"))},
                   split=Split(block_rows=1, max_hot_keys=10))
     assert {r["seq"]: r["cur"]["v"] for r in got.collect()} == {1: "a", 2: "b", 3: "c", 5: "x"}
+
+
+@pytest.mark.parametrize("size,slide,grace", [(60, 60, 0), (60, 10, 0), (60, 60, 7), (30, 10, 5)])
+@pytest.mark.parametrize("split", [None, Split(block_rows=8, max_hot_keys=4)])
+def test_cutoff_counts_equal_stream_time_counts(spark, size, slide, grace, split):
+    from keyflow.operators.windows import counted_windows, windowed_counts
+    rnd = random.Random(size + slide + grace)
+    rows = []
+    for seq in range(400):
+        late = rnd.random() < 0.2
+        t = seq * 0.7 - (rnd.uniform(0, 90) if late else rnd.uniform(0, 2))
+        rows.append((rnd.choice(["a", "b", "c"]), seq, int(t * 1000)))
+    df = spark.createDataFrame(rows, "k string, seq long, t long").withColumn("ts", F.timestamp_millis("t"))
+    timed = with_stream_time(df, split=split)
+    want = windowed_counts(timed, "k", f"{size} seconds", f"{slide} seconds" if slide != size else None,
+                           grace_ms=grace * 1000)
+    got = counted_windows(df, "k", size * 1000, slide * 1000, grace * 1000, split=split)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -28,7 +28,9 @@ def _jobs():
         for name, fn in vars(module).items():
             if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_"):
                 sig = inspect.signature(fn)
-                if list(sig.parameters)[:2] == ["spark", "root"] and sig.return_annotation == "DataFrame":
+                rest = list(sig.parameters.values())[2:]
+                if (list(sig.parameters)[:2] == ["spark", "root"] and sig.return_annotation == "DataFrame"
+                        and all(p.default is not p.empty for p in rest)):
                     yield pytest.param(fn, id=f"{module.__name__.split('.')[-1]}.{name}")
 
 
@@ -62,7 +64,7 @@ def test_scans_read_only_needed_columns(spark):
 
 def test_split_scan_partitions_windows_by_block(spark, monkeypatch):
     monkeypatch.setattr(ordered, "DEFAULT_SPLIT", ordered.Split(block_rows=100, max_hot_keys=10))
-    df = traffic.address_minute_counts(spark, f"{data_root()}/sf0.001")
+    df = traffic.late_hit_audit(spark, f"{data_root()}/sf0.001")
     plan = plan_of(df)
     windows = [line for line in plan.splitlines() if line.strip().startswith("+- Window") or "Window [" in line]
     assert windows and all("_blk" in line for line in windows)
@@ -81,3 +83,8 @@ def test_split_running_total_carries_between_blocks(spark):
     assert "_carry_" in plan_of(out)
     got = {r["seq"]: r["s"] for r in out.collect()}
     assert got[499] == 500 and got[1004] == 5
+
+
+def test_window_counts_need_no_arrival_sort_of_the_rows(spark):
+    plan = plan_of(traffic.address_minute_counts(spark, f"{data_root()}/sf0.001"))
+    assert "stream_time" not in plan
