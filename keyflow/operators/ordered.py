@@ -119,6 +119,15 @@ def layout_of(df: DataFrame, keys: list[str], first: Column | str, split: Split
     return Layout(lo, hi, n, nblocks, tuple(keys), hot or None)
 
 
+def fixed_blocks(width: int) -> Layout:
+    """A keyless cut into blocks of ``width`` consecutive positions, without measuring.
+
+    For scans whose first order column is a dense integer position (such as a
+    time bucket), a block then holds at most ``width`` positions' rows.
+    """
+    return Layout(0, width - 1, 0, 1, (), [((), 1)])
+
+
 def running(df: DataFrame, keys: list[str], order: list[Column | str],
             aggs: dict[str, tuple[str, Column]] | None = None,
             previous: list[str] | None = None,
