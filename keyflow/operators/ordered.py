@@ -56,6 +56,21 @@ class Split:
 
 DEFAULT_SPLIT = Split()
 
+# Session settings that override the defaults, e.g. spark.keyflow.ordered.blockRows=4000000.
+SPLIT_CONF = {"block_rows": "spark.keyflow.ordered.blockRows",
+              "max_hot_keys": "spark.keyflow.ordered.maxHotKeys",
+              "max_blocks": "spark.keyflow.ordered.maxBlocks"}
+
+
+def split_for(df: DataFrame, split: Split | None = None) -> Split:
+    """The split to use: the one given, else session settings over the defaults."""
+    if split is not None:
+        return split
+    conf = df.sparkSession.conf
+    values = {field: int(conf.get(key, str(getattr(DEFAULT_SPLIT, field)))) for field, key in SPLIT_CONF.items()}
+    base = Split(**values)
+    return DEFAULT_SPLIT if base == Split() else base
+
 
 def _position(df: DataFrame, col: Column) -> Column:
     """A numeric version of the first order column, used to cut blocks."""
@@ -100,7 +115,7 @@ def layout_of(df: DataFrame, keys: list[str], first: Column | str, split: Split
     the input is larger than one block, counts rows per key and returns the
     hot keys, of which there are at most ``max_hot_keys`` by construction.
     """
-    split = split or DEFAULT_SPLIT
+    split = split_for(df, split)
     first = F.col(first) if isinstance(first, str) else first
     pos = _position(df, first)
     stats = df.select(pos.alias("_pos")).agg(F.min("_pos").alias("lo"), F.max("_pos").alias("hi"),

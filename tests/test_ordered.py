@@ -89,3 +89,15 @@ def test_cutoff_counts_equal_stream_time_counts(spark, size, slide, grace, split
                            grace_ms=grace * 1000)
     got = counted_windows(df, "k", size * 1000, slide * 1000, grace * 1000, split=split)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_split_settings_come_from_the_session(spark):
+    from keyflow.operators.ordered import layout_of
+    df = spark.range(100).withColumn("k", F.lit("only"))
+    assert layout_of(df, ["k"], "id").hot is None
+    spark.conf.set("spark.keyflow.ordered.blockRows", "10")
+    try:
+        layout = layout_of(df, ["k"], "id")
+        assert layout.hot == [(("only",), 10)]
+    finally:
+        spark.conf.unset("spark.keyflow.ordered.blockRows")
