@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.operators.ordered import Split, running
+from keyflow.operators.ordered import Layout, Split, layout_of, running
 
 # Lookup tables up to this many rows are replicated to every task.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -44,14 +44,18 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, rig
 
 def as_of(queries: DataFrame, table: DataFrame, query_key: Column, query_time: Column,
           table_key: Column, table_time: Column, version: Column, payload: list[str],
-          strict: bool = True, split: Split | None = None) -> DataFrame:
+          strict: bool = True, split: Split | None = None, layout: Layout | None = None,
+          keep_unkeyed: bool = True) -> DataFrame:
     """Attach to each query row the current table row as column ``match``.
 
     Current = among table rows with the same key and ``table_time`` before
     ``query_time`` (strictly, or at or before when ``strict`` is false), the
     one with the greatest ``version``.  ``match`` is a struct of ``version``
     and ``payload`` columns, null when no table row qualifies.  Query rows with
-    a null key get no match.
+    a null key get no match; with ``keep_unkeyed`` false they are dropped,
+    which lets the plan read ``queries`` once (it is used only in the scan).
+    ``layout`` cuts the scan over keys ``_k`` and times ``_t`` (see
+    ``lookup_layout``); by default the union is measured.
     """
     vtype = table.select(version.alias("v")).schema["v"].dataType
     match_type = F.struct(version.alias("version"), *[F.col(c) for c in payload])
@@ -68,13 +72,28 @@ def as_of(queries: DataFrame, table: DataFrame, query_key: Column, query_time: C
                  F.struct(version.cast(vtype).alias("version"), *[F.col(c) for c in payload]).alias("_v")))
     both = q.where(F.col("_k").isNotNull()).unionByName(t)
     scanned = running(both, ["_k"], [F.col("_t"), F.col("_kind")],
-                      aggs={"_cur": ("max", F.col("_v"))}, split=split)
+                      aggs={"_cur": ("max", F.col("_v"))}, split=split, layout=layout)
     found = scanned.where(F.col("_kind") == q_kind).select("_q.*", F.col("_cur").alias("match"))
+    if not keep_unkeyed:
+        return found
     unkeyed = (queries.where(query_key.isNull())
                .withColumn("match", F.lit(None).cast(match_schema)))
     return found.unionByName(unkeyed)
 
 
+def lookup_layout(sides: list[tuple[DataFrame, Column, Column]], split: Split | None = None) -> Layout:
+    """Measure an ``as_of`` scan on cheaper inputs: ``(frame, key, time)`` per side.
+
+    Typically the stored logs behind the queries and the table: replayed copies
+    only inflate the counts, and no de-duplication or upstream job is re-run.
+    """
+    parts = [df.select(key.alias("_k"), time.alias("_t")) for df, key, time in sides]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return layout_of(union, ["_k"], F.col("_t"), split)
+
+
 def checked_broadcast(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``table`` for broadcast only if it provably has at most ``max_rows`` rows.
 

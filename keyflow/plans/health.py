@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.changelog import table_snapshot
-from keyflow.operators.joins import as_of
+from keyflow.operators.joins import as_of, lookup_layout
 from keyflow.operators.ordered import Split, running
 from keyflow.operators.windows import arrival_cutoffs, closed, counted_windows
 from keyflow.sources.logs import read_distinct, read_log
@@ -78,25 +78,30 @@ def alerts(beats: DataFrame, patients: DataFrame, rooms: DataFrame,
     """
     counts = beat_counts(beats, split, cutoffs).where(F.col("heart_beats") > CANDIDATE_BEATS_ABOVE)
     last = (beats if horizon is None else horizon).select(F.max("ts")).scalar()
-    # Candidates are few (one row per patient and busy minute); keeping them
-    # lets the lookups measure and scan them without recounting every beat.
+    # Candidates are few (one row per patient and busy minute).  They are kept
+    # once computed, and the lookups are cut by the table logs alone, so no
+    # step recounts the beats.
     candidates = closed(counts, "window_end", GRACE_MS, last).persist()
-    return enrich_alerts(candidates, patients, rooms, split)
+    return enrich_alerts(candidates, patients, rooms, split,
+                         patient_layout=lookup_layout([(patients, F.col("key"), F.col("ts"))], split),
+                         room_layout=lookup_layout([(rooms, F.col("key"), F.col("ts"))], split))
 
 
 def enrich_alerts(candidates: DataFrame, patients: DataFrame, rooms: DataFrame,
-                  split: Split | None = None) -> DataFrame:
+                  split: Split | None = None, patient_layout=None, room_layout=None) -> DataFrame:
     """Join closed high-beat windows to patient and room as of each window's end, then alert.
 
     ``candidates``: patient_id, window_start, window_end, heart_beats.
     """
     with_patient = as_of(candidates, patients, F.col("patient_id"), F.col("window_end"), F.col("key"),
-                         F.col("ts"), F.col("seq"), ["deleted", *PATIENT_PAYLOAD], split=split)
+                         F.col("ts"), F.col("seq"), ["deleted", *PATIENT_PAYLOAD], split=split,
+                         layout=patient_layout, keep_unkeyed=False)
     with_patient = (with_patient.where(F.col("match").isNotNull() & ~F.col("match.deleted"))
                     .select("patient_id", "window_start", "window_end", "heart_beats",
                             "match.patient_name", "match.patient_age", "match.sick_room_id"))
     with_room = as_of(with_patient, rooms, F.col("sick_room_id"), F.col("window_end"), F.col("key"),
-                      F.col("ts"), F.col("seq"), ["deleted", *ROOM_PAYLOAD], split=split)
+                      F.col("ts"), F.col("seq"), ["deleted", *ROOM_PAYLOAD], split=split,
+                      layout=room_layout, keep_unkeyed=False)
     found = with_room.where(F.col("match").isNotNull() & ~F.col("match.deleted"))
     return (found.where((F.col("heart_beats") >= ALERT_BEATS) | (F.col("patient_age") > ALERT_AGE_ABOVE))
             .select("patient_id", "window_start", "window_end", "heart_beats", "patient_name",

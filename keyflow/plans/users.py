@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import first_field
 from keyflow.operators.changelog import change_stream, latest_per_key, table_snapshot
-from keyflow.operators.joins import as_of, checked_broadcast, interval_join
+from keyflow.operators.joins import as_of, checked_broadcast, interval_join, lookup_layout
 from keyflow.operators.ordered import Split
-from keyflow.sources.logs import read_distinct
+from keyflow.sources.logs import read_distinct, read_log
 
 JOIN_BOUND_MS = 60_000
 PAIR_SEPARATOR = "---"
@@ -138,8 +138,13 @@ def _enriched(spark: SparkSession, root: str, split: Split | None = None) -> Dat
     info = (user_info(spark, root, F.col("key").isNotNull() & F.col("value").isNotNull())
             .select(F.col("seq").alias("info_seq"), "key", F.col("value").alias("info_value")))
     table = user_address(spark, root, F.col("key").isNotNull()).select("seq", "key", "value")
+    # Measured on the stored logs, so the de-duplicated sides are not computed twice.
+    layout = lookup_layout([(read_log(spark, root, "user_info").where(F.col("key").isNotNull()),
+                             F.col("key"), F.col("seq")),
+                            (read_log(spark, root, "user_address").where(F.col("key").isNotNull()),
+                             F.col("key"), F.col("seq"))], split)
     found = as_of(info, table, F.col("key"), F.col("info_seq"), F.col("key"), F.col("seq"),
-                  F.col("seq"), ["value"], strict=True, split=split)
+                  F.col("seq"), ["value"], strict=True, split=split, layout=layout, keep_unkeyed=False)
     return found.withColumn("address", F.col("match.value")).drop("match")
 
 
