@@ -28,8 +28,9 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, rig
 
     Each left row is sent to the buckets ``b-1, b, b+1`` of width ``bound_ms``;
     each right row to its own bucket ``b``.  Every qualifying pair meets in
-    exactly one bucket, so pairs are neither lost nor duplicated.  Column names
-    of the two sides must be disjoint apart from nothing: pass renamed frames.
+    exactly one bucket, so pairs are neither lost nor duplicated.  Apart from
+    ``key``, the two sides must have distinct column names (rename them first);
+    the output has the left columns, then the right ones without its key.
     """
     lms = F.unix_millis(F.col(left_ts))
     rms = F.unix_millis(F.col(right_ts))
