@@ -108,6 +108,45 @@ def enrich_alerts(candidates: DataFrame, patients: DataFrame, rooms: DataFrame,
                     "patient_age", "sick_room_id", F.col("match.doctor_name").alias("doctor_name")))
 
 
+def _room_fanout(versions: DataFrame, rooms: DataFrame, split: Split | None = None) -> DataFrame:
+    """For each room change, a row per patient version pointing at the room at that moment.
+
+    One ordered scan per room numbers its changes (1, 2, ...) and tells each
+    version how many changes came before its start and before its end; the
+    version was present for exactly the changes numbered in between.  Those
+    numbers are exploded and equi-joined with the numbered changes, so the
+    work equals the rows emitted however many versions a room has seen.
+    """
+    never = F.lit(9223372036854775807)
+    marks = rooms.select(F.col("key").alias("_r"), F.col("seq").alias("_at"), F.lit(1).alias("_change"),
+                         F.lit(None).cast("string").alias("_vkey"), F.lit(None).cast("long").alias("_vfrom"),
+                         F.lit(None).cast("boolean").alias("_end"))
+    probes = versions.select(
+        F.col("sick_room_id").alias("_r"), F.explode(F.array(
+            F.struct(F.col("_from").alias("at"), F.lit(False).alias("end")),
+            F.struct(F.coalesce(F.col("_until"), never).alias("at"), F.lit(True).alias("end")))).alias("p"),
+        F.col("key").alias("_vkey"), F.col("_from").alias("_vfrom")).select(
+        "_r", F.col("p.at").alias("_at"), F.lit(0).alias("_change"), "_vkey", "_vfrom",
+        F.col("p.end").alias("_end"))
+    scanned = running(marks.unionByName(probes), ["_r"], [F.col("_at"), F.col("_change")],
+                      aggs={"_n": ("sum", F.col("_change").cast("long"))}, split=split)
+    numbered = (scanned.where(F.col("_change") == 1)
+                .select("_r", "_n", F.col("_at").alias("_room_seq")))
+    spans = (scanned.where(F.col("_change") == 0).groupBy("_vkey", "_vfrom")
+             .agg(F.max(F.when(~F.col("_end"), F.col("_n"))).alias("_before"),
+                  F.max(F.when(F.col("_end"), F.col("_n"))).alias("_last")))
+    present = (versions.join(spans, (versions["key"] == spans["_vkey"]) & (versions["_from"] == spans["_vfrom"]))
+               .where(F.col("_last") > F.col("_before"))
+               .select("key", *PATIENT_PAYLOAD,
+                       F.explode(F.sequence(F.col("_before") + 1, F.col("_last"))).alias("_n")))
+    hit = present.join(numbered, (present["sick_room_id"] == numbered["_r"]) & (present["_n"] == numbered["_n"]))
+    changes = rooms.select(F.col("seq").alias("_room_seq"), F.col("deleted").alias("_room_deleted"),
+                           "doctor_name")
+    return hit.join(changes, "_room_seq").select(
+        F.col("_room_seq").alias("seq"), "key", F.col("_room_deleted").alias("deleted"), *PATIENT_PAYLOAD,
+        "doctor_name")
+
+
 def joined_changes(patients: DataFrame, rooms: DataFrame, split: Split | None = None) -> DataFrame:
     """Every change of the patient-room table, in the order the logs changed.
 
@@ -133,13 +172,7 @@ def joined_changes(patients: DataFrame, rooms: DataFrame, split: Split | None =
     versions = (versions.where(~F.col("deleted") & F.col("sick_room_id").isNotNull())
                 .select(F.col("seq").alias("_from"), F.col("previous.seq").alias("_until"), "key",
                         *PATIENT_PAYLOAD))
-    rc = r.select(F.col("seq").alias("_room_seq"), F.col("key").alias("_room"),
-                  F.col("deleted").alias("_room_deleted"), "doctor_name")
-    hit = versions.join(rc, (versions["sick_room_id"] == rc["_room"])
-                        & (versions["_from"] < rc["_room_seq"])
-                        & (versions["_until"].isNull() | (rc["_room_seq"] < versions["_until"])))
-    from_rooms = hit.select(F.col("_room_seq").alias("seq"), "key", F.col("_room_deleted").alias("deleted"),
-                            *PATIENT_PAYLOAD, "doctor_name")
+    from_rooms = _room_fanout(versions, r, split)
     emitted = from_patients.unionByName(from_rooms)
     blank = [F.when(~F.col("deleted"), F.col(c)).alias(c) for c in [*PATIENT_PAYLOAD, "doctor_name"]]
     emitted = emitted.select("seq", "key", "deleted", *blank)
