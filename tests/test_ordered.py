@@ -101,3 +101,30 @@ def test_split_settings_come_from_the_session(spark):
         assert layout.hot == [(("only",), 10)]
     finally:
         spark.conf.unset("spark.keyflow.ordered.blockRows")
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+@pytest.mark.parametrize("split", [None, Split(block_rows=8, max_hot_keys=4)])
+def test_sliding_counts_match_brute_force(spark, seed, split):
+    from keyflow.operators.windows import sliding_counts
+    rnd = random.Random(seed)
+    size, grace = 50, 20
+    rows, best = [], -1
+    for seq in range(120):
+        t = seq * 7 - (rnd.randint(0, 120) if rnd.random() < 0.25 else rnd.randint(0, 3))
+        best = max(best, t)
+        rows.append((rnd.choice(["p", "q"]), seq, t, best))
+    df = spark.createDataFrame(rows, "k string, seq long, t long, st long").select(
+        "k", "seq", F.timestamp_millis("t").alias("ts"), F.timestamp_millis("st").alias("stream_time"))
+    got = sorted((r["k"], r["s"], r["e"], r["count"]) for r in sliding_counts(
+        df, "k", size, grace, split=split).select(
+        "k", F.unix_millis("window_start").alias("s"), F.unix_millis("window_end").alias("e"), "count").collect())
+    want = set()
+    for k in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == k]
+        ends = {t for _, _, t, _ in mine} | {t + size + 1 for _, _, t, _ in mine}
+        for e in ends:
+            n = sum(1 for _, _, t, st in mine if e - size <= t <= e and st < e + grace)
+            if n:
+                want.add((k, e - size, e, n))
+    assert got == sorted(want)
