@@ -128,3 +128,31 @@ def test_sliding_counts_match_brute_force(spark, seed, split):
             if n:
                 want.add((k, e - size, e, n))
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+@pytest.mark.parametrize("split", [None, Split(block_rows=6, max_hot_keys=4)])
+def test_gap_sessions_match_brute_force(spark, seed, split):
+    from keyflow.operators.windows import gap_sessions
+    rnd = random.Random(seed)
+    gap = 60
+    rows = [(rnd.choice(["hot"] * 4 + ["a", "b"]), seq, rnd.choice([0, 30, 60, 61, 200]) + seq * 10)
+            for seq in range(150)]
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "k string, seq long, t long").withColumn("ts", F.timestamp_millis("t"))
+    got = sorted((r["k"], r["s"], r["e"], r["count"]) for r in gap_sessions(df, "k", gap, split=split).select(
+        "k", F.unix_millis("session_start").alias("s"), F.unix_millis("session_end").alias("e"), "count").collect())
+    want = []
+    for k in {r[0] for r in rows}:
+        times = sorted(t for kk, _, t in rows if kk == k)
+        start = last = times[0]
+        n = 1
+        for t in times[1:]:
+            if t - last <= gap:
+                last, n = t, n + 1
+            else:
+                want.append((k, start, last, n))
+                start = last = t
+                n = 1
+        want.append((k, start, last, n))
+    assert got == sorted(want)
