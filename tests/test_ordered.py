@@ -156,3 +156,18 @@ def test_gap_sessions_match_brute_force(spark, seed, split):
                 n = 1
         want.append((k, start, last, n))
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("seed", [7, 8])
+def test_interval_join_matches_brute_force(spark, seed):
+    from keyflow.operators.joins import interval_join
+    rnd = random.Random(seed)
+    bound = 100
+    left = [(i, rnd.choice(["u", "u", "u", "v", "w"]), rnd.randint(0, 2000)) for i in range(120)]
+    right = [(1000 + i, rnd.choice(["u", "v", "x"]), rnd.choice([0, 100, 101, 99]) + rnd.randint(0, 20) * 100)
+             for i in range(120)]
+    ldf = spark.createDataFrame(left, "lid long, k string, lt long").withColumn("lts", F.timestamp_millis("lt"))
+    rdf = spark.createDataFrame(right, "rid long, k string, rt long").withColumn("rts", F.timestamp_millis("rt"))
+    got = sorted((r["lid"], r["rid"]) for r in interval_join(ldf, rdf, "k", "lts", "rts", bound).collect())
+    want = sorted((a, b) for a, ka, ta in left for b, kb, tb in right if ka == kb and abs(ta - tb) <= bound)
+    assert got == want
