@@ -171,3 +171,24 @@ def test_interval_join_matches_brute_force(spark, seed):
     got = sorted((r["lid"], r["rid"]) for r in interval_join(ldf, rdf, "k", "lts", "rts", bound).collect())
     want = sorted((a, b) for a, ka, ta in left for b, kb, tb in right if ka == kb and abs(ta - tb) <= bound)
     assert got == want
+
+
+@pytest.mark.parametrize("strict", [True, False])
+@pytest.mark.parametrize("split", [None, Split(block_rows=5, max_hot_keys=4)])
+def test_as_of_matches_brute_force(spark, strict, split):
+    from keyflow.operators.joins import as_of
+    rnd = random.Random(11)
+    table = [(rnd.choice(["hot", "hot", "a", None]), rnd.randint(0, 50), v, rnd.choice(["x", "y", None]))
+             for v in range(80)]
+    queries = [(q, rnd.choice(["hot", "a", "b", None]), rnd.randint(0, 50)) for q in range(60)]
+    tdf = spark.createDataFrame(table, "k string, t long, v long, payload string")
+    qdf = spark.createDataFrame(queries, "qid long, k string, t long")
+    got = {r["qid"]: (r["match"]["version"], r["match"]["payload"]) if r["match"] else None
+           for r in as_of(qdf, tdf, F.col("k"), F.col("t"), F.col("k"), F.col("t"), F.col("v"),
+                          ["payload"], strict=strict, split=split).collect()}
+    want = {}
+    for qid, k, t in queries:
+        cands = [(v, p) for tk, tt, v, p in table
+                 if k is not None and tk == k and (tt < t if strict else tt <= t)]
+        want[qid] = max(cands) if cands else None
+    assert got == want
