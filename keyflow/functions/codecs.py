@@ -37,6 +37,10 @@ ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSSxxx"
 JSON_OPTIONS = {"timestampFormat": ISO_MILLIS, "ignoreNullFields": "false", "timeZone": "UTC"}
 
 
+# One object without objects in it, and nothing but white space around it.
+FLAT_OBJECT = r'^\s*+\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}\s*$'
+
+
 def _type_of(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
@@ -52,7 +56,7 @@ def decode_shot(value: Column, parsed: Column | None = None) -> Column:
     Valid: an object whose fields are only playerName (string or null) and
     score (an integer in the 32-bit range).  A missing name is null, a missing
     score is 0.  Truncated text, 'null', unknown fields and string scores are
-    invalid.  Pass ``parsed`` (a column holding ``parse_payload(value)``) to
+    invalid, as is any text after the object.  Pass ``parsed`` (a column holding ``parse_payload(value)``) to
     parse each payload once.
     """
     v = parse_payload(value) if parsed is None else parsed
@@ -60,7 +64,7 @@ def decode_shot(value: Column, parsed: Column | None = None) -> Column:
     name_type = _type_of(v, "$.playerName")
     score_type = _type_of(v, "$.score")
     score = F.try_variant_get(v, "$.score", "int")
-    valid = (v.isNotNull()
+    valid = (v.isNotNull() & value.rlike(FLAT_OBJECT)
              & F.schema_of_variant(v).startswith("OBJECT<")
              & (F.size(F.array_except(keys, F.array(*[F.lit(f) for f in SHOT_FIELDS]))) == 0)
              & (name_type.isNull() | name_type.isin("STRING", "VOID"))

@@ -28,9 +28,9 @@ def purchase_total(price: Column, quantity: Column) -> Column:
 
 
 def truncate_to_int(amount: Column) -> Column:
-    """Truncate toward zero, saturating at the 32-bit integer range."""
+    """Truncate toward zero, saturating at the 32-bit integer range; null stays null."""
     clamped = F.least(F.greatest(amount, F.lit(float(INT_MIN))), F.lit(float(INT_MAX)))
-    return clamped.cast("int")
+    return F.when(amount.isNotNull(), clamped.cast("int"))
 
 
 def reward_points(price: Column, quantity: Column) -> Column:

@@ -32,7 +32,7 @@ from typing import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import ArrayType, DateType, LongType, TimestampNTZType, TimestampType
 
 _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 # How earlier-block summaries combine into a carry, and carry with in-block.
@@ -55,6 +55,8 @@ class Split:
 
 
 DEFAULT_SPLIT = Split()
+# Quantiles that a hot key is cut at, at most, and how many of them a search skips at first.
+MAX_CUTS, CUT_STEP = 4096, 64
 
 # Session settings that override the defaults, e.g. spark.keyflow.ordered.blockRows=4000000.
 SPLIT_CONF = {"block_rows": "spark.keyflow.ordered.blockRows",
@@ -82,6 +84,17 @@ def _position(df: DataFrame, col: Column) -> Column:
     return col.cast("long")
 
 
+def every_nth(numbers: Column, step: int) -> Column:
+    """Every ``step``-th item of an array."""
+    return F.filter(numbers, lambda _, i: i % step == step - 1)
+
+
+def count_below(numbers: Column, coarse: Column, step: int, value: Column) -> Column:
+    """How many of the sorted ``numbers`` are below ``value``; ``coarse`` is ``every_nth(numbers, step)``."""
+    group = F.size(F.filter(coarse, lambda c: c < value)) * step
+    return group + F.size(F.filter(F.slice(numbers, group + 1, step), lambda c: c < value))
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Iterable[tuple[str, str]]) -> Column:
     cond = F.lit(True)
     for lcol, rcol in pairs:
@@ -93,9 +106,9 @@ def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Iterable[tuple[str,
 class Layout:
     """How a scan is cut: the range and count of the first order column, and hot keys.
 
-    ``hot`` lists the hot values of ``hot_keys`` with their block counts (at
-    most ``max_hot_keys`` entries of ``(key tuple, blocks)``); ``None`` means
-    nothing is split.  For a keyless scan, ``hot_keys`` is empty and ``hot`` is
+    ``hot`` lists the hot values of ``hot_keys`` with the positions that end
+    their blocks (at most ``max_hot_keys`` entries of ``(key tuple, cuts)``);
+    ``None`` means nothing is split.  For a keyless scan, ``hot_keys`` is empty and ``hot`` is
     ``[((), nblocks)]`` when the whole sequence is split.  Each hot key is cut
     into its own number of blocks, so blocks hold about ``block_rows`` rows.
     """
@@ -129,9 +142,24 @@ def layout_of(df: DataFrame, keys: list[str], first: Column | str, split: Split
     if not keys:
         return Layout(lo, hi, n, nblocks, (), [((), nblocks)])
     threshold = max(split.block_rows, math.ceil(n / split.max_hot_keys))
-    hot = [(tuple(r[k] for k in keys), max(1, min(split.max_blocks, math.ceil(r["count"] / split.block_rows))))
-           for r in df.groupBy(*keys).count().where(F.col("count") > threshold).collect()]
-    return Layout(lo, hi, n, nblocks, tuple(keys), hot or None)
+    counts = {tuple(r[k] for k in keys): r["count"]
+              for r in df.groupBy(*keys).count().where(F.col("count") > threshold).collect()}
+    if not counts:
+        return Layout(lo, hi, n, nblocks, tuple(keys), None)
+    # Each hot key is cut at its own quantiles, so a short burst is spread over as many blocks as a steady flow.
+    cuts = min(split.max_blocks, MAX_CUTS, math.ceil(max(counts.values()) / split.block_rows))
+    table = df.sparkSession.createDataFrame(list(counts), df.select(*keys).schema).select(
+        *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)])
+    rows = df.withColumn("_pos", pos)
+    rows = rows.join(F.broadcast(table), _null_safe_on(rows, table, [(k, f"_hk{i}") for i, k in enumerate(keys)]))
+    found = rows.groupBy(*keys).agg(F.percentile_approx("_pos", [i / cuts for i in range(1, cuts + 1)],
+                                                        max(10_000, 20 * cuts)).alias("at")).collect()
+    hot = []
+    for r in found:
+        key = tuple(r[k] for k in keys)
+        every = max(1, cuts * split.block_rows // counts[key])
+        hot.append((key, sorted(set(r["at"][every - 1::every]))))
+    return Layout(lo, hi, n, nblocks, tuple(keys), hot)
 
 
 def fixed_blocks(width: int) -> Layout:
@@ -171,18 +199,18 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
     else:
         span = layout.hi - layout.lo
         if layout.hot_keys:
-            schema = d.select(*layout.hot_keys).schema.add("_width", "long")
-            rows = [(*values, span // blocks + 1) for values, blocks in hot]
-            table = d.sparkSession.createDataFrame(rows, schema).select(
-                *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(layout.hot_keys)], "_width",
-                F.lit(True).alias("_hot"))
+            schema = d.select(*layout.hot_keys).schema.add("_cuts", ArrayType(LongType()))
+            table = d.sparkSession.createDataFrame([(*values, cuts) for values, cuts in hot], schema).select(
+                *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(layout.hot_keys)], "_cuts",
+                every_nth(F.col("_cuts"), CUT_STEP).alias("_coarse"), F.lit(True).alias("_hot"))
             # At most max_hot_keys rows by construction of the threshold.
             d = (d.join(F.broadcast(table),
                         _null_safe_on(d, table, [(k, f"_hk{i}") for i, k in enumerate(layout.hot_keys)]), "left")
                  .drop(*[f"_hk{i}" for i in range(len(layout.hot_keys))]))
-            cut = F.floor((F.col("_pos") - F.lit(layout.lo)) / F.col("_width")).cast("long")
+            cut = count_below(F.col("_cuts"), F.col("_coarse"), CUT_STEP, F.coalesce("_pos", F.lit(-(1 << 63))))
             d = d.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
-            d = d.withColumn("_blk", F.when(F.col("_hot"), cut).otherwise(F.lit(0).cast("long"))).drop("_width")
+            d = d.withColumn("_blk", F.when(F.col("_hot"), cut.cast("long")).otherwise(F.lit(0).cast("long")))
+            d = d.drop("_cuts", "_coarse")
         else:
             width = span // hot[0][1] + 1
             cut = F.floor((F.col("_pos") - F.lit(layout.lo)) / F.lit(width)).cast("long")
@@ -209,15 +237,16 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
             carry_cols.append(_CARRY[kind](f"_blk_{name}").over(w_before).alias(f"_carry_{name}"))
         if previous:
             carry_cols.append(F.lag("_blk_last", 1).over(w_blk).alias("_carry_prev"))
-        # The first block of a key has nothing before it.
-        carry = blocks.select(*carry_cols).where(F.col("_cblk") != F.lit(0))
+        carry = blocks.select(*carry_cols)
         cond = _null_safe_on(out, carry, [(k, f"_ck{i}") for i, k in enumerate(keys)]) & (
             out["_blk"] == carry["_cblk"])
         out = out.join(carry, cond, "left").drop(*[f"_ck{i}" for i in range(len(keys))], "_cblk")
         for name, (kind, _) in aggs.items():
             inner, outer = F.col(f"_in_{name}"), F.col(f"_carry_{name}")
             if kind in ("sum", "count"):
-                value = inner + F.coalesce(outer, F.lit(0).cast(out.schema[f"_in_{name}"].dataType))
+                # Null only while every value so far is null, as in an unsplit window.
+                zero = F.lit(0).cast(out.schema[f"_in_{name}"].dataType)
+                value = F.when(inner.isNotNull() | outer.isNotNull(), F.coalesce(inner, zero) + F.coalesce(outer, zero))
             elif kind == "max":
                 value = F.greatest(inner, outer)
             else:

@@ -15,6 +15,7 @@ from keyflow.operators.changelog import table_snapshot
 from keyflow.operators.joins import as_of, lookup_layout
 from keyflow.operators.ordered import Split, running
 from keyflow.operators.windows import arrival_cutoffs, closed, counted_windows
+from keyflow.session import ensure_checkpoint_dir
 from keyflow.sources.logs import read_distinct, read_log
 
 WINDOW_MS = 60_000
@@ -78,10 +79,11 @@ def alerts(beats: DataFrame, patients: DataFrame, rooms: DataFrame,
     """
     counts = beat_counts(beats, split, cutoffs).where(F.col("heart_beats") > CANDIDATE_BEATS_ABOVE)
     last = (beats if horizon is None else horizon).select(F.max("ts")).scalar()
-    # Candidates are few (one row per patient and busy minute).  They are kept
-    # once computed, and the lookups are cut by the table logs alone, so no
-    # step recounts the beats.
-    candidates = closed(counts, "window_end", GRACE_MS, last).persist()
+    # Candidates are few (one row per patient and busy minute).  They are written
+    # once to the checkpoint folder, anew for each call, and the lookups are cut
+    # by the table logs alone, so no step recounts the beats.
+    ensure_checkpoint_dir(beats.sparkSession)
+    candidates = closed(counts, "window_end", GRACE_MS, last).checkpoint()
     return enrich_alerts(candidates, patients, rooms, split,
                          patient_layout=lookup_layout([(patients, F.col("key"), F.col("ts"))], split),
                          room_layout=lookup_layout([(rooms, F.col("key"), F.col("ts"))], split))
@@ -117,7 +119,10 @@ def _room_fanout(versions: DataFrame, rooms: DataFrame, split: Split | None = No
     numbers are exploded and equi-joined with the numbered changes, so the
     work equals the rows emitted however many versions a room has seen.
     """
-    never = F.lit(9223372036854775807)
+    # A version without an end outlasts every room change.  Its mark stands right
+    # after the last one, so that it doesn't stretch the range that is cut into blocks.
+    last = rooms.select(F.max("seq")).first()[0] or 0
+    never = F.greatest(F.col("_from"), F.lit(last)) + 1
     marks = rooms.select(F.col("key").alias("_r"), F.col("seq").alias("_at"), F.lit(1).alias("_change"),
                          F.lit(None).cast("string").alias("_vkey"), F.lit(None).cast("long").alias("_vfrom"),
                          F.lit(None).cast("boolean").alias("_end"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC event times, adaptive execution (runtime
@@ -35,11 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints and lineage cuts live under it, so that a job
     survives the loss of any executor.  It must be set by whoever runs the
-    cluster; the library never invents a machine-local folder.
+    cluster.  Only a session in local mode, whose tasks all run on this
+    machine, gets a new temporary folder if none is set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="keyflow-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")

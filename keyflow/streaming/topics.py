@@ -2,8 +2,8 @@
 
 A topic record has ``key`` and ``value`` as bytes, plus ``topic``,
 ``partition``, ``offset`` and ``timestamp``.  ``from_topic_records`` turns
-such records into a log of the library's layout: ``seq`` from the position in
-the topic, ``ts`` from the record timestamp, and the payload columns decoded
+such records into a log of the library's layout: ``seq`` from the append time and
+the position in the topic, ``ts`` from the record timestamp, and the payload columns decoded
 from JSON with the log's fixed schema (a payload that does not decode, and a
 null value, become a tombstone on changelogs).
 
@@ -14,21 +14,26 @@ layout work with ``from_topic_records`` alone.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.functions.codecs import ISO_MILLIS
 from keyflow.sources.logs import LOG_DDL
 
-# Offsets are below 2^40 per partition; partitions below 2^23.
-OFFSET_BITS = 40
+# Below the milliseconds of append time: 1024 partitions, and 4096 records of a partition in one millisecond.
+PARTITION_BITS, OFFSET_BITS = 10, 12
 # Logs whose value is a single text column, not a JSON record.
 TEXT_VALUED = {"text_lines", "user_info", "user_address", "shot_log", "heartbeats"}
 CHANGELOGS = {"patient_changes", "room_changes", "staff_changes"}
 
 
-def topic_seq(partition: Column, offset: Column) -> Column:
-    """A unique arrival number from (partition, offset); ordered within a partition."""
-    return (partition.cast("long") * F.lit(1 << OFFSET_BITS)) + offset.cast("long")
+def topic_seq(timestamp: Column, partition: Column, offset: Column) -> Column:
+    """A unique arrival number: by append time, then partition, then offset."""
+    return (F.shiftleft(F.unix_millis(timestamp), PARTITION_BITS + OFFSET_BITS)
+            + partition.cast("long") % (1 << PARTITION_BITS) * (1 << OFFSET_BITS)
+            + offset.cast("long") % (1 << OFFSET_BITS))
 
 
 def _payload_fields(name: str) -> list[tuple[str, str]]:
@@ -45,17 +50,19 @@ def from_topic_records(records: DataFrame, name: str) -> DataFrame:
     """Records of a topic (Kafka layout) as log ``name`` with its fixed schema."""
     key = F.decode(F.col("key"), "UTF-8")
     text = F.decode(F.col("value"), "UTF-8")
-    base = [topic_seq(F.col("partition"), F.col("offset")).alias("seq"), F.col("timestamp").alias("ts")]
+    base = [topic_seq(F.col("timestamp"), F.col("partition"), F.col("offset")).alias("seq"), F.col("timestamp").alias("ts")]
     fields = _payload_fields(name)
     if name in TEXT_VALUED:
         if name == "heartbeats":
             return records.select(*base, text.alias("patient_id"))
         return records.select(*base, key.alias("key"), text.alias("value"))
-    schema = ", ".join(f"{c} {t}" for c, t in fields)
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE"})
-    cols = [parsed.getField(c).alias(c) for c, _ in fields]
+    # Records name their fields in camel case.
+    wire = {c: re.sub(r"_([a-z])", lambda m: m[1].upper(), c) for c, _ in fields}
+    schema = ", ".join(f"{wire[c]} {t}" for c, t in fields)
+    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "timestampFormat": ISO_MILLIS, "timeZone": "UTC"})
+    cols = [parsed.getField(wire[c]).alias(c) for c, _ in fields]
     if name in CHANGELOGS:
-        undecodable = F.col("value").isNull() | F.try_parse_json(text).isNull()
+        undecodable = F.col("value").isNull() | F.try_parse_json(text).isNull() | (F.trim(text) == "null")
         return records.select(*base, key.alias("key"), undecodable.alias("deleted"),
                               *[F.when(~undecodable, c).alias(n) for c, (n, _) in zip(cols, fields)])
     return records.select(*base, *cols)

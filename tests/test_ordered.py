@@ -98,7 +98,7 @@ def test_split_settings_come_from_the_session(spark):
     spark.conf.set("spark.keyflow.ordered.blockRows", "10")
     try:
         layout = layout_of(df, ["k"], "id")
-        assert layout.hot == [(("only",), 10)]
+        assert layout.hot == [(("only",), list(range(9, 100, 10)))]
     finally:
         spark.conf.unset("spark.keyflow.ordered.blockRows")
 

@@ -114,12 +114,31 @@ def test_ordered_folds_stream_equals_batch(spark, name, make, batch, cols):
     assert rows(got, cols) == rows(want, cols)
 
 
-def test_alert_streams_run(spark):
-    folder = replay_folder(spark, "web_hits")
-    sink, _ = run_to_end(jobs.address_alerts(jobs.stream_log(spark, folder, "web_hits", 1, watermark="0 seconds")), "alerts")
-    got = spark.read.parquet(sink)
-    assert got.count() > 0 and got.where(F.col("hits") < 10).count() == 0
-    assert os.path.isdir(sink)
+# Hits made up for the test: in arrival order, minutes and seconds of event time.
+ON_TIME_HITS = [(0, s) for s in range(6)] + [(0, s) for s in range(50, 44, -1)]
+
+
+@pytest.mark.parametrize("mode", ["append", "update"])
+def test_alerts_count_hits_that_arrive_behind_others_of_their_minute(spark, mode):
+    folder = tempfile.mkdtemp(prefix="keyflow-hits-")
+    for i, (minute, second) in enumerate([*ON_TIME_HITS, (2, 0), (4, 0)]):
+        (spark.range(1).select(F.lit(i).cast("long").alias("seq"), F.lit(1780272000 + 60 * minute + second).cast("timestamp").alias("ts"),
+                               F.lit("/").alias("page"), F.lit("a").alias("remote_address"))
+         .coalesce(1).write.mode("append").parquet(folder))
+        time.sleep(0.02)
+    hits = jobs.stream_log(spark, folder, "web_hits", 1, watermark="0 seconds")
+    sink, _ = run_to_end(jobs.address_alerts(hits), f"alerts_{mode}", mode)
+    assert spark.read.parquet(sink).agg(F.max("hits")).first()[0] == len(ON_TIME_HITS)
+
+
+def test_streams_keep_records_however_late_they_come(spark):
+    source = read_log(spark, f"{data_root()}/sf0.01", "purchase_log")
+    folder = tempfile.mkdtemp(prefix="keyflow-late-")
+    parts = source.withColumn("_part", F.ntile(8).over(Window.orderBy("seq"))).persist()
+    for i in range(1, 9):
+        parts.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(folder)
+    sink, _ = run_to_end(jobs.stream_log(spark, folder, "purchase_log", 1).select("seq"), "late")
+    assert spark.read.parquet(sink).count() == source.select("seq").distinct().count()
 
 
 def test_wallclock_stream_counts_every_addressed_hit(spark):
