@@ -70,10 +70,9 @@ def _arrays(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in _arrays(batch):
-            own = np.bincount(ids, minlength=len(total))
-            own[:len(total)] += total
-            total = own
+        own = np.bincount(np.concatenate([*_arrays(batch), np.zeros(0, "<u2")]), minlength=len(total))
+        own[:len(total)] += total
+        total = own
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 

@@ -1,16 +1,19 @@
 """Token ids and token counts by the tokenizers library, a word at a time.
 
-A text is split at single spaces and line ends between other characters.  No
-token of a pre-tokenizing BPE model spans such a place, so the parts' tokens put
-together are the text's.  Every worker encodes each distinct part once, in
+A text is split at single spaces and line ends between other characters, and its
+words between a letter and a punctuation mark other than an apostrophe.  No token
+of a pre-tokenizing BPE model spans such a place, so the parts' tokens put
+together are the text's.  Only a special token may hold one: texts that name one
+are split at white space alone.  Every worker encodes each distinct part once, in
 batches of similar byte size whatever the lengths of the texts, and remembers
-the result; the longest text needs no more memory than its parts.
+words and parts; the longest text needs no more memory than its words.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,8 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A part: one separator at most and what follows it, or what is left of a run of separators.
-_PARTS = re.compile(r"[ \n]?[^ \n]+|[ \n]+(?=[ \n][^ \n])|[ \n]+\Z")
+# A word with the separator before it, or what is left of a run of separators.
+_WORDS = re.compile(r"[ \n]?[^ \n]+|[ \n]+(?=[ \n][^ \n])|[ \n]+\Z")
+# Where separators stand next to each other or at an end of a text.
+_RUNS = re.compile(r"[ \n][ \n]|\A[ \n]|[ \n]\Z")
+# Places in a word between a letter and an ASCII punctuation mark, apart from the apostrophe.
+_JOINTS = re.compile(r"(?<=[^\W\d_])(?=[!-&(-/:-@\[-`{-~])")
 # Bytes encoded in one call of the library, and parts remembered by each Python worker.
 BATCH_BYTES = 1 << 18
 MEMORY_PARTS = 1_000_000
@@ -36,9 +43,12 @@ class WordTokens:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._known: dict[str, bytes] = {}
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        self._parts: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
 
-    def _learn(self, parts: Iterable[str]) -> None:
+    def _encode_parts(self, parts: Iterable[str]) -> None:
         batch, size = [], 0
         for part in [*parts, None]:
             if part is not None:
@@ -46,16 +56,35 @@ class WordTokens:
                 size += len(part)
             if batch and (part is None or size >= BATCH_BYTES):
                 for text, encoded in zip(batch, self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
-                    self._known[text] = np.array(encoded.ids, "<u4").tobytes()
+                    self._parts[text] = array("I", encoded.ids).tobytes()
                 batch, size = [], 0
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember new words; a word without a separator before it stands after a space."""
+        split = {w: _JOINTS.split(w if w[:1] in ("\n", "") else " " + w) for w in words}
+        self._encode_parts({part for parts in split.values() for part in parts}.difference(self._parts))
+        for word, parts in split.items():
+            self._words[word] = b"".join(map(self._parts.__getitem__, parts))
+
+    def _one(self, text: str) -> bytes:
+        """Ids of a text with runs of separators or special tokens."""
+        words = _WORDS.findall(text)
+        self._encode_parts(set(words).difference(self._parts))
+        return b"".join(map(self._parts.__getitem__, words))
+
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of whole texts as little-endian unsigned 32-bit integers; their new parts are encoded together."""
-        parts = [_PARTS.findall(text or "") for text in texts]
-        if len(self._known) >= MEMORY_PARTS:
-            self._known.clear()
-        self._learn(set().union(*parts).difference(self._known))
-        return [b"".join(map(self._known.__getitem__, own)) for own in parts]
+        """Ids of whole texts as little-endian unsigned 32-bit integers; their new words are encoded together."""
+        plain = [bool(t) and not _RUNS.search(t) and not self._special.search(t) for t in texts]
+        # The first word alone has no separator before it.
+        words = [t.replace("\n", " \n").split(" ") if p else [] for t, p in zip(texts, plain)]
+        first = [w.pop(0) if w else "" for w in words]
+        new = set().union(*words)
+        if len(self._parts) >= MEMORY_PARTS or len(self._words) >= 2 * MEMORY_PARTS:
+            self._parts.clear()
+            self._words.clear()
+        self._learn(new.difference(self._words))
+        return [self._one(f) + b"".join(map(self._words.__getitem__, w)) if p else self._one(t or "")
+                for t, p, f, w in zip(texts, plain, first, words)]
 
 
 _LOADED: dict[str, WordTokens] = {}
