@@ -9,6 +9,7 @@ into components; and each component keeps its first line.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -85,10 +86,18 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return keys
 
 
-def similarity(a: str, b: str) -> float:
-    """Jaccard similarity of two lines' sets of character shingles."""
-    one, two = ({line[i:i + SHINGLE_CHARS] for i in range(max(1, len(line) - SHINGLE_CHARS + 1))} for line in (a, b))
-    return len(one & two) / len(one | two)
+@lru_cache(maxsize=64)
+def _shingles(line: str) -> frozenset[str]:
+    return frozenset([line[i:i + SHINGLE_CHARS] for i in range(max(1, len(line) - SHINGLE_CHARS + 1))])
+
+
+def alike(a: str, b: str, least: float) -> bool:
+    """Whether the Jaccard similarity of two lines' sets of character shingles is at least ``least``."""
+    one, two = sorted((_shingles(a), _shingles(b)), key=len)
+    if len(one) < least * len(two):  # the similarity is at most the ratio of the sizes
+        return False
+    both = len(one & two)
+    return both >= least * (len(one) + len(two) - both)
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,8 +137,8 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verify(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = [similarity(x.as_py(), y.as_py()) >= least for x, y in zip(batch.column("text_a"), batch.column("text_b"))]
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+            found = [alike(x, y, least) for x, y in zip(*(batch.column(c).to_pylist() for c in ("text_a", "text_b")))]
+            yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
     return run
 
 
@@ -172,7 +181,7 @@ def dedup_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     roots = components(similar_lines(docs.where("doc_id is not null"), least))
     lines = _occurrences(docs).drop("content").join(
         checked_broadcast(roots), F.col("line") == F.col("node"), "left").select(
-        "doc_id", "body", "place", F.coalesce("root", "line").alias("root"))
+        "doc_id", "body", "place", F.coalesce("root", "line").alias("root")).checkpoint()
     here = F.struct("doc_id", "place", "body")
     repeated = (lines.groupBy("root").agg(F.min(here).alias("first"), F.max(here).alias("last"))
                 .where("first != last").select("root", "first"))
