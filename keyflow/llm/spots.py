@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import components
+from keyflow.operators.ordered import count_below
 from keyflow.session import ensure_checkpoint_dir
 
 # Common words of English, French, German and Spanish that spots start from.
@@ -126,11 +127,7 @@ def with_next(docs: DataFrame) -> DataFrame:
                                               F.array(F.max("_key"))))).first()[0]
     cuts = [c for c in cuts if c is not None]
     fine, coarse = _constant(cuts), _constant(cuts[255::256])
-    # The cuts below a key number its shard: first whole groups of 256 cuts, then those in the next group.
-    group = F.size(F.filter(coarse, lambda c: c < F.col("_key"))) * 256
-    rows = (rows.withColumn("_group", group)
-            .withColumn("_shard", F.col("_group") + F.size(F.filter(F.slice(fine, F.col("_group") + 1, 256),
-                                                                    lambda c: c < F.col("_key")))))
+    rows = rows.withColumn("_shard", count_below(fine, coarse, 256, F.col("_key")))
     here = F.struct(F.col("_shard").alias("shard"), F.lit(False).alias("copy"))
     above = F.struct(((F.col("_shard") + 1) % max(1, len(cuts))).alias("shard"), F.lit(True).alias("copy"))
     rows = (rows.withColumn("_at", F.explode(F.when(F.get(fine, F.col("_shard")) == F.col("_key"), F.array(here, above))
