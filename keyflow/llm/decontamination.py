@@ -1,12 +1,13 @@
 """Finding benchmark items inside documents by size-partitioned MinHash.
 
-An item is short and a document may be very long, so whole-document signatures
-would hardly ever agree.  Items are therefore partitioned by their number of
-word shingles.  For each partition a document is cut into overlapping windows
-of twice the partition's size: an item's text always lies within one of them,
-and its share of that window has a lower bound.  Windows and items whose
-MinHash sketches share a value are candidates, and a candidate counts only if
-enough of the item's shingles really are in the document.
+An item is short and a document may be very long, so signatures of equal length
+would hardly ever agree.  Items are therefore partitioned by their number of word
+shingles.  The MinHash sketch of an item holds its shingle hashes below a limit
+that its partition sets: the shorter the items, the larger the share of hashes
+kept, so every sketch has about the same size.  A document is searched with all
+its hashes below the highest limit, so an item inside it shares its whole sketch
+however long the document is.  Documents and items that share a value are
+candidates, and count only if enough of the item's shingles are in the document.
 """
 
 from __future__ import annotations
@@ -16,14 +17,13 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.tables import without
 from keyflow.operators.joins import checked_broadcast
+from keyflow.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-# Smallest hashes kept of each set.  The sets of an item and of its window share
-# at least a quarter of their union, so all of them differ in about 1 of 1000 cases.
+# Hashes that a sketch has on average, for the largest items of a partition.  An item with
+# the share above in a document goes unseen if none of them is shared: below 1 in 10,000.
 SKETCH = 24
-# Items with at most this many shingles form the first size partition.
-SMALLEST = 8
 
 
 def with_shingles(rows: DataFrame, text: str, keep: list[str]) -> DataFrame:
@@ -35,54 +35,45 @@ def with_shingles(rows: DataFrame, text: str, keep: list[str]) -> DataFrame:
     words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     at = F.sequence(F.lit(0), F.greatest(F.size("_words") - SHINGLE_WORDS, F.lit(0)))
     hashes = F.transform(at, lambda i: F.xxhash64(*[F.get(F.col("_words"), i + k) for k in range(SHINGLE_WORDS)]))
-    return (rows.select(*keep, words.alias("_words")).where(F.size("_words") > 0)
-            .select(*keep, hashes.alias("shingles")))
+    return (rows.select(*keep, words.alias("_words"))
+            .select(*keep, F.when(F.size("_words") > 0, hashes).otherwise(F.array().cast("array<long>")).alias("shingles")))
 
 
-def _sketch(shingles: Column) -> Column:
-    return F.slice(F.array_sort(F.array_distinct(shingles)), 1, SKETCH)
+def _sketch(item: Column) -> Column:
+    """The item's hashes below its partition's limit, or its smallest one.
 
-
-def _size_class(count: Column) -> Column:
-    """Upper size of the partition for sets of ``count`` shingles: a power of two."""
-    return F.greatest(F.lit(SMALLEST), F.pow(F.lit(2.0), F.ceil(F.log2(count)))).cast("int")
-
-
-def _windows(width: int) -> Column:
-    """Windows of twice ``width`` shingles that start every ``width`` shingles and cover a text."""
-    last = F.greatest(F.ceil(F.size("shingles") / width).cast("int") - 2, F.lit(0))
-    return F.transform(F.sequence(F.lit(0), last), lambda k: F.struct(
-        F.lit(width).alias("width"), F.slice(F.col("shingles"), k * width + 1, 2 * width).alias("window")))
+    Partitions hold the items of up to 8, 16, 32 ... shingles.
+    """
+    largest = F.pow(F.lit(2.0), F.ceil(F.log2(F.size(item))))
+    # Hashes are spread evenly over the signed 64-bit numbers.
+    limit = (F.least(F.lit(1.0), SKETCH / largest) - 0.5) * 2.0**64
+    return F.filter(item, lambda h: (h.cast("double") < limit) | (h == F.array_min(item)))
 
 
 def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """(doc_id, item_id, containment) for each item that a document holds at least that share of.
 
-    Containment is the share of the item's distinct shingles found in the
-    document's candidate windows.  Rows without an id or without words give no
-    result; repeated rows count once.  The item side is replicated only if its
-    measured size allows it.
+    Containment is the share of the item's distinct shingles that the whole
+    document has; an item with fewer words than a shingle is only found in a
+    document of just these words.  Rows without an id or without words give no result; repeated
+    rows count once.  Items and candidates are replicated only if their measured
+    size allows it.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     sets = (with_shingles(items.where("item_id is not null"), "text", ["item_id"])
-            .select("item_id", F.array_distinct("shingles").alias("item"))
-            .withColumn("width", _size_class(F.size("item"))))
-    widths = sorted(r[0] for r in sets.select("width").distinct().collect())
-    if not widths:
-        return docs.select(F.col("doc_id"), F.lit(None).cast("long").alias("item_id"),
-                           F.lit(0.0).alias("containment")).where("false")
-    index = checked_broadcast(sets.select("item_id", "width", F.explode(_sketch(F.col("item"))).alias("value")))
-    # One row for each window: its partition and its shingles.
-    windows = F.flatten(F.array(*map(_windows, widths)))
-    cut = (with_shingles(docs.where("doc_id is not null"), "text", ["doc_id"])
-           .select("doc_id", F.explode(windows).alias("_w")).select("doc_id", "_w.width", "_w.window"))
-    near = (cut.select("doc_id", "width", "window", F.explode(_sketch(F.col("window"))).alias("value"))
-            .join(index, ["width", "value"]).select("doc_id", "item_id", "window"))
-    return (near.join(checked_broadcast(sets.select("item_id", "item")), "item_id")
-            .select("doc_id", "item_id", F.size("item").alias("size"),
-                    F.explode(F.array_intersect("item", "window")).alias("shingle"))
-            .distinct()
-            .groupBy("doc_id", "item_id").agg((F.count("*") / F.first("size")).alias("containment"))
-            .where(F.col("containment") >= containment))
+            .select("item_id", F.array_distinct("shingles").alias("item")).where(F.size("item") > 0))
+    index = sets.select("item_id", F.explode(_sketch(F.col("item"))).alias("value"))
+    highest = index.agg(F.max("value")).first()[0]
+    known = docs.where("doc_id is not null")
+    values = F.filter("shingles", lambda h: h <= F.lit(highest).cast("long"))
+    candidates = (with_shingles(known, "text", ["doc_id"]).select("doc_id", F.explode(values).alias("value"))
+                  .join(checked_broadcast(index), "value").select("doc_id", "item_id").distinct().checkpoint())
+    wanted = candidates.groupBy("doc_id").agg(F.collect_set("item_id").alias("items"))
+    found = (with_shingles(known.join(checked_broadcast(wanted), "doc_id"), "text", ["doc_id", "items"])
+             .select("doc_id", "shingles", F.explode("items").alias("item_id"))
+             .join(checked_broadcast(sets), "item_id"))
+    return (found.select("doc_id", "item_id", (F.size(F.array_intersect("item", "shingles")) / F.size("item")).alias("containment"))
+            .where(F.col("containment") >= containment).distinct())
 
 
 def decontaminate(docs: DataFrame, items: DataFrame) -> DataFrame:
