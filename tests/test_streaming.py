@@ -226,7 +226,7 @@ def test_stateful_job_resumes_from_its_checkpoint(spark):
 def test_topic_records_decode_to_the_log_layout(spark):
     from keyflow.streaming.topics import from_topic_records, to_topic_records
     # Made-up topic records for the test, in the record layout of a Kafka topic.
-    value = '{"emp_no":"7","name":"Ann","department":"Data&Cloud","age":40,"salary":5000.0}'
+    value = '{"empNo":"7","name":"Ann","department":"Data&Cloud","age":40,"salary":5000.0}'
     records = spark.createDataFrame(
         [("e7", value, "staff", 0, 5, 1000), ("e7", None, "staff", 0, 6, 2000), ("e8", "{bad", "staff", 1, 0, 1500)],
         "k string, v string, topic string, partition int, offset long, t long").select(
@@ -235,9 +235,9 @@ def test_topic_records_decode_to_the_log_layout(spark):
     log = from_topic_records(records, "staff_changes")
     assert log.columns == ["seq", "ts", "key", "deleted", "emp_no", "name", "department", "age", "salary",
                            "title", "total_salary"]
-    got = {r["seq"]: (r["key"], r["deleted"], r["name"], r["age"]) for r in log.collect()}
-    assert got[5] == ("e7", False, "Ann", 40) and got[6] == ("e7", True, None, None)
-    assert got[(1 << 40)] == ("e8", True, None, None)
+    # In order of append time across the partitions.
+    got = [(r["key"], r["deleted"], r["emp_no"], r["name"], r["age"]) for r in log.orderBy("seq").collect()]
+    assert got == [("e7", False, "7", "Ann", 40), ("e8", True, None, None, None), ("e7", True, None, None, None)]
     back = to_topic_records(log, F.col("key"), F.col("name"))
     assert back.columns == ["key", "value"]
 
