@@ -1,15 +1,20 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
 Lines are compared by their sets of character shingles.  MinHash signatures,
-cut into bands, bring similar lines together; the Jaccard similarity of each
-pair found is then computed exactly; links between similar lines are merged
+cut into bands, bring similar lines together in buckets; the Jaccard similarity
+of pairs found is then computed exactly; links between similar lines are merged
 into components; and each component keeps its first line.
+
+A bucket may hold thousands of variants of one line.  Its lines are therefore
+first compared with a few of them, which joins most; then only lines of
+different components are compared, so no link between components is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +32,12 @@ SIMILARITY = 0.8
 # Bands of a signature and values in each: lines at the similarity bound meet in
 # some band with a chance of 1 - (1 - 0.8**3)**9, over 99.8 %.
 BANDS, ROWS = 9, 3
-# Members of a band's bucket that all others in it are compared with.
+# Members of a band's bucket that all others in it are compared with first.
 ANCHORS = 4
+# Lines of a bucket that one task compares with as many others afterwards.
+BLOCK = 4096
+# Line hashes that a task remembers, so as not to give out a common line again and again.
+RECENT = 1 << 18
 # Characters hashed at a time.
 CHUNK = 1 << 19
 
@@ -44,15 +53,16 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """MinHash band keys, one row of ``BANDS`` for each line.
+def band_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """MinHash band keys and bitmaps, one row of ``BANDS`` and one of two numbers for each line.
 
     Every shingle is hashed once and falls into one of ``BANDS * ROWS`` bins,
     which keeps its smallest hash; a bin without shingles borrows from the next
-    one that has some.
+    one that has some.  In the bitmap, every shingle sets one of 128 bits.
     """
     bins = BANDS * ROWS
     low = np.full(len(lines) * bins, _EMPTY)
+    bits = np.zeros(len(lines) * 128, bool)
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     ends = np.cumsum(lengths + 1)
     owner_from = np.r_[0, ends[:-1]]
@@ -69,8 +79,9 @@ def band_keys(lines: list[str]) -> np.ndarray:
             np.arange(len(lines)), np.diff(np.clip(np.r_[owner_from, ends[-1]], start, start + len(hashes))))
         at, hashes = at[:len(owner)], hashes[:len(owner)]
         inside = (at + SHINGLE_CHARS < ends[owner]) | (at == owner_from[owner])
-        hashes = _mix(hashes[inside])
-        np.minimum.at(low, owner[inside] * bins + (hashes >> np.uint64(33)).astype(np.int64) % bins, hashes)
+        hashes, owner = _mix(hashes[inside]), owner[inside]
+        bits[owner * 128 + (hashes & np.uint64(127)).astype(np.int64)] = True
+        np.minimum.at(low, owner * bins + (hashes >> np.uint64(33)).astype(np.int64) % bins, hashes)
     low = low.reshape(-1, bins)
     full, gaps = low.copy(), np.flatnonzero((low == _EMPTY).any(axis=1))
     for step in range(1, bins):
@@ -83,7 +94,7 @@ def band_keys(lines: list[str]) -> np.ndarray:
     keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lines), 1))
     for row in range(ROWS):
         keys = _mix(keys * np.uint64(0x2545F4914F6CDD1D) + full[:, row::ROWS])
-    return keys
+    return keys, np.packbits(bits).view(np.uint64).reshape(-1, 2)
 
 
 @lru_cache(maxsize=64)
@@ -100,38 +111,107 @@ def alike(a: str, b: str, least: float) -> bool:
     return both >= least * (len(one) + len(two) - both)
 
 
+def may_be_alike(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """False for pairs whose bitmaps and sizes rule out a Jaccard similarity of ``least``.
+
+    ``a`` and ``b`` have the rows bitmap (two) and number of shingles.  A bit that
+    only one line has stands for at least one shingle that the other lacks.
+    """
+    only_a, only_b = (np.bitwise_count((x[:2] & ~y[:2]).view(np.uint64)).sum(axis=0, dtype=np.int64) for x, y in ((a, b), (b, a)))
+    both = np.minimum(a[2] - only_a, b[2] - only_b)
+    return both >= least * (both + only_a + only_b)
+
+
+_BUCKETS = "band long, line long, low long, high long, size long"
+
+
+def _batch(rows: np.ndarray, names: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(row) for row in rows], names.replace(" long", "").split(", "))
+
+
+def _rows(batch: pa.RecordBatch) -> np.ndarray:
+    return np.array([c.to_numpy(zero_copy_only=False) for c in batch.columns], np.int64).reshape(batch.num_columns, -1)
+
+
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row of ``_BUCKETS`` for each band of each line; a line shorter than a shingle is like no other."""
+    recent: set[int] = set()
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
-            lines = {line for text in batch.column("text").slice(start, 256) for line in (text.as_py() or "").split("\n")
-                     if line.strip(" ")}
-            lines = list(lines)
-            own = np.fromiter((xxhash.xxh64_intdigest(line.encode(), 42) for line in lines), np.uint64, len(lines))
-            yield pa.RecordBatch.from_arrays([pa.array(band_keys(lines).view(np.int64).ravel()),
-                                              pa.array(np.repeat(own.view(np.int64), BANDS))], ["band", "line"])
+            found = {line for text in batch.column("text").slice(start, 256) for line in (text.as_py() or "").split("\n")
+                     if len(line) >= SHINGLE_CHARS and line.strip(" ")}
+            new = {h: line for line in found if (h := xxhash.xxh64_intdigest(line.encode(), 42)) not in recent}
+            if len(recent) >= RECENT:
+                recent.clear()
+            recent.update(new)
+            keys, bits = band_keys(list(new.values()))
+            sizes = np.fromiter((len(line) - SHINGLE_CHARS + 1 for line in new.values()), np.int64, len(new))
+            own = np.array([np.fromiter(new, np.uint64, len(new)).view(np.int64), *bits.view(np.int64).T, sizes])
+            yield _batch(np.vstack([keys.view(np.int64).ravel(), np.repeat(own, BANDS, axis=1)]), _BUCKETS)
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows in order of bucket and line, those of buckets with several lines, each line once."""
+    rows, joined = np.zeros((5, 0), np.int64), False
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            rows = np.hstack([rows, _rows(batch)])
+        if not rows.shape[1]:
+            continue
+        rows = rows[:, np.r_[True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)]]
+        same = rows[0, 1:] == rows[0, :-1]
+        keep = np.r_[joined, same] | np.r_[same, False]
+        if batch is None:
+            yield _batch(rows[:, keep], _BUCKETS)
+        else:  # the last row waits for what follows it
+            yield _batch(rows[:, :-1][:, keep[:-1]], _BUCKETS)
+            rows, joined = rows[:, -1:], bool(same[-1]) if len(same) else joined
+
+
+def _with_anchors(least: float):
+    """Pairs of each line and its bucket's first lines, of rows in order of bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = np.zeros((5, 0), np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # The anchors of the last bucket so far come first, as it may go on here.
+            rows = np.hstack([rows, _rows(batch)])
+            starts = np.flatnonzero(np.r_[True, rows[0, 1:] != rows[0, :-1]])
+            first = np.repeat(starts, np.diff(np.r_[starts, rows.shape[1]]))
+            place = np.arange(rows.shape[1]) - first
+            for anchor in range(ANCHORS):
+                after = np.flatnonzero(place > anchor)
+                a, b = rows[1:, first[after] + anchor], rows[1:, after]
+                near = may_be_alike(a[1:], b[1:], least)
+                yield _batch(np.array([a[0, near], b[0, near]]), "a, b")
+            rows = rows[:, starts[-1]:][:, :ANCHORS]
+    return run
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of distinct lines of a bucket, of rows in order of bucket and line: each with the bucket's anchors."""
-    band, line = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        # The anchors of the last bucket so far come first, as it may go on here.
-        band = np.r_[band, batch.column("band").to_numpy(zero_copy_only=False)]
-        line = np.r_[line, batch.column("line").to_numpy(zero_copy_only=False)]
-        new = np.r_[True, (band[1:] != band[:-1]) | (line[1:] != line[:-1])]
-        band, line = band[new], line[new]
-        starts = np.flatnonzero(np.r_[True, band[1:] != band[:-1]])
-        first = np.repeat(starts, np.diff(np.r_[starts, len(band)]))
-        place = np.arange(len(band)) - first
-        a, b = [], []
-        for anchor in range(ANCHORS):
-            after = np.flatnonzero(place > anchor)
-            a.append(line[first[after] + anchor])
-            b.append(line[after])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
-        band, line = band[starts[-1]:][:ANCHORS + 1], line[starts[-1]:][:ANCHORS + 1]
+def _between_components(least: float):
+    """Pairs of lines of different components, of rows in order of bucket and pair of blocks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = np.zeros((9, 0), np.int64)
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                rows = np.hstack([rows, _rows(batch)])
+            if not rows.shape[1]:
+                continue
+            starts = np.flatnonzero(np.r_[True, (rows[:3, 1:] != rows[:3, :-1]).any(axis=0)])
+            # The last group may go on in the next batch.
+            ends = [*starts[1:], *([rows.shape[1]] if batch is None else [])]
+            for start, end in zip(starts, ends):
+                group = rows[:, start:end]
+                one = group[:, group[8] == group[1, 0]]  # the members of the first block
+                for i in range(one.shape[1]):
+                    two = group[:, i + 1:] if group[1, 0] == group[2, 0] else group[:, group[8] != group[1, 0]]
+                    two = two[:, two[7] != one[7, i]]
+                    near = two[3, may_be_alike(one[4:7, i:i + 1], two[4:7], least)]
+                    if len(near):
+                        yield _batch(np.array([np.full(len(near), one[3, i]), near]), "a, b")
+            rows = rows[:, starts[-1]:] if batch is not None else rows[:, :0]
+    return run
 
 
 def _verify(least: float):
@@ -153,21 +233,46 @@ def _occurrences(docs: DataFrame) -> DataFrame:
             .select("doc_id", "body", "place", "content", F.xxhash64("content").alias("line")))
 
 
-def similar_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) between the hashes of different lines with at least that similarity.
+def _blocks(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """Rows of the buckets whose lines aren't all in one component yet, once for each pair of blocks they belong to."""
+    rows = shared.join(checked_broadcast(roots), F.col("line") == F.col("node"), "left").withColumn(
+        "root", F.coalesce("root", "line")).drop("node")
+    # Buckets with no more lines than this have been compared in full.
+    open_ = (rows.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most"))
+             .where((F.col("n") > ANCHORS + 1) & (F.col("least") != F.col("most")))
+             .select("band", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    own = F.pmod(F.xxhash64("line"), F.col("blocks"))
+    return (rows.join(open_, "band").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                    "line", "low", "high", "size", "root", "own"))
+
+
+def line_components(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """(node, root) for the hash of every line that is tied to one with a smaller hash.
 
-    A bucket's lines are each compared with its first few, not all with all, so
-    the pairs grow with the rows even if thousands of variants of one line meet.
+    Lines are tied by chains of lines that each have at least that similarity to
+    the next.  A bucket's lines are not compared all with all: thousands of
+    variants of one line are tied by a few comparisons each.
     """
-    pairs = (docs.select("text").mapInArrow(_bands, "band long, line long")
-             .repartition("band").sortWithinPartitions("band", "line")
-             .mapInArrow(_pairs, "a long, b long").distinct().checkpoint())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = (_occurrences(docs).select("line", "content").join(checked_broadcast(wanted), "line", "left_semi")
-             .dropDuplicates(["line"]))
-    return (pairs.join(texts.select(F.col("line").alias("a"), F.col("content").alias("text_a")), "a")
-            .join(texts.select(F.col("line").alias("b"), F.col("content").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_verify(least), "a long, b long"))
+    shared = (docs.select("text").mapInArrow(_bands, _BUCKETS)
+              .repartition("band").sortWithinPartitions("band", "line")
+              .mapInArrow(_shared, _BUCKETS).checkpoint())
+    texts = (_occurrences(docs).select("line", "content")
+             .join(checked_broadcast(shared.select("line").distinct()), "line", "left_semi")
+             .dropDuplicates(["line"]).checkpoint())
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return (pairs.distinct().join(texts.select(F.col("line").alias("a"), F.col("content").alias("text_a")), "a")
+                .join(texts.select(F.col("line").alias("b"), F.col("content").alias("text_b")), "b")
+                .select("a", "b", "text_a", "text_b").mapInArrow(_verify(least), "a long, b long"))
+
+    roots = components(verified(shared.mapInArrow(_with_anchors(least), "a long, b long")))
+    more = verified(_blocks(shared, roots).repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+                    .mapInArrow(_between_components(least), "a long, b long")).checkpoint()
+    if more.isEmpty():
+        return roots
+    return components(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
 
 def dedup_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -178,7 +283,7 @@ def dedup_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     null text stays null.  Rows without an id are neither changed nor counted.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    roots = components(similar_lines(docs.where("doc_id is not null"), least))
+    roots = line_components(docs.where("doc_id is not null"), least)
     lines = _occurrences(docs).drop("content").join(
         checked_broadcast(roots), F.col("line") == F.col("node"), "left").select(
         "doc_id", "body", "place", F.coalesce("root", "line").alias("root")).checkpoint()

@@ -17,6 +17,7 @@ every fingerprint visits one shard for each band.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -160,7 +161,7 @@ def _links(distance: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, prints = np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        for batch in [*batches, None]:
+        for batch in chain(batches, [None]):
             if batch is not None:
                 shard = np.r_[shard, batch.column("shard").to_numpy(zero_copy_only=False)]
                 prints = np.r_[prints, batch.column("fingerprint").to_numpy(zero_copy_only=False).view(np.uint64)]

@@ -104,7 +104,8 @@ def test_lines_keep_their_first_occurrence(spark):
     assert got == {0: f"one of a kind\n{line}", 1: "\nlast line of this text", 2: "", 3: None, 4: "", None: "no id"}
 
 
-def test_similar_lines_are_found_like_by_brute_force(spark):
+def test_similar_lines_are_tied_like_by_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(lines, "BLOCK", 16)  # large buckets are compared in several blocks
     rng = random.Random(6)
     texts = [prose(rng, 40) for _ in range(60)]
     for t in texts[:30]:
@@ -112,11 +113,32 @@ def test_similar_lines_are_found_like_by_brute_force(spark):
         for _ in range(rng.randrange(1, 3)):
             words[rng.randrange(40)] = "new"
         texts.append(" ".join(words))
-    want = {frozenset(map(lambda t: xxhash.xxh64_intdigest(t.encode(), 42), pair)) for pair in combinations(set(texts), 2)
-            if lines.alike(*pair, 0.8)}
-    got = {frozenset(int(np.int64(v).astype(np.uint64)) for v in r)
-           for r in lines.similar_lines(documents(spark, texts)).collect()}
-    assert got <= want and len(got) >= 0.97 * len(want) > 0
+    words = prose(rng, 60).split()
+    for i in range(60):  # each line is like the next ones only, yet many share a bucket
+        words[i] = f"changed{i}"
+        texts.append(" ".join(words))
+    hashes = {t: int(np.uint64(xxhash.xxh64_intdigest(t.encode(), 42)).astype(np.int64)) for t in texts}
+    root = {t: t for t in texts}
+    alike = [pair for pair in combinations(root, 2) if lines.alike(*pair, 0.8)]
+    for _ in range(len(texts)):
+        for a, b in alike:
+            root[a] = root[b] = min(root[a], root[b])
+    want = {frozenset(hashes[t] for t in texts if root[t] == r) for r in set(root.values())}
+    groups = {h: {h} for h in hashes.values()}
+    for r in lines.line_components(documents(spark, texts).where("doc_id is not null")).collect():
+        groups[r["root"]] |= groups.pop(r["node"])
+    assert {frozenset(g) for g in groups.values()} == want
+    assert max(map(len, want)) > lines.ANCHORS + 1
+
+
+def test_bitmaps_never_rule_out_a_similar_pair():
+    rng = random.Random(12)
+    base = [prose(rng, rng.randrange(2, 40)) for _ in range(40)]
+    texts = base + [t.replace(rng.choice(t.split()), "x", 1) for t in base] + ["a" * 8, "a" * 9, "a" * 30]
+    bits = lines.band_keys(texts)[1].view(np.int64).T
+    rows = np.vstack([bits, [len(t) - lines.SHINGLE_CHARS + 1 for t in texts]])
+    for (i, a), (j, b) in combinations(enumerate(texts), 2):
+        assert lines.may_be_alike(rows[:, [i]], rows[:, [j]], 0.8)[0] or not lines.alike(a, b, 0.8)
 
 
 def test_benchmark_items_are_found_inside_long_documents(spark):
