@@ -53,16 +53,8 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
 
 
-def band_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """MinHash band keys and bitmaps, one row of ``BANDS`` and one of two numbers for each line.
-
-    Every shingle is hashed once and falls into one of ``BANDS * ROWS`` bins,
-    which keeps its smallest hash; a bin without shingles borrows from the next
-    one that has some.  In the bitmap, every shingle sets one of 128 bits.
-    """
-    bins = BANDS * ROWS
-    low = np.full(len(lines) * bins, _EMPTY)
-    bits = np.zeros(len(lines) * 128, bool)
+def _hashed(lines: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of all shingles of ``lines``, and the number of the line that each is from, in chunks."""
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     ends = np.cumsum(lengths + 1)
     owner_from = np.r_[0, ends[:-1]]
@@ -79,8 +71,39 @@ def band_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
             np.arange(len(lines)), np.diff(np.clip(np.r_[owner_from, ends[-1]], start, start + len(hashes))))
         at, hashes = at[:len(owner)], hashes[:len(owner)]
         inside = (at + SHINGLE_CHARS < ends[owner]) | (at == owner_from[owner])
-        hashes, owner = _mix(hashes[inside]), owner[inside]
-        bits[owner * 128 + (hashes & np.uint64(127)).astype(np.int64)] = True
+        yield owner[inside], _mix(hashes[inside])
+
+
+def bitmaps(lines: list[str], width: int) -> np.ndarray:
+    """A column for each line: ``width`` bits, of which every shingle sets one, then the number of shingles."""
+    bits = np.zeros(len(lines) * width, bool)
+    for owner, hashes in _hashed(lines):
+        bits[owner * width + (hashes % np.uint64(width)).astype(np.int64)] = True
+    sizes = np.fromiter((max(1, len(line) - SHINGLE_CHARS + 1) for line in lines), np.int64, len(lines))
+    return np.vstack([np.packbits(bits).view(np.int64).reshape(-1, width // 64).T, sizes])
+
+
+def may_be_alike(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """False for pairs of columns of ``bitmaps`` that rule out a Jaccard similarity of ``least``.
+
+    A bit that only one line has stands for at least one shingle that the other lacks.
+    """
+    only_a, only_b = (np.bitwise_count((x[:-1] & ~y[:-1]).view(np.uint64)).sum(axis=0, dtype=np.int64)
+                      for x, y in ((a, b), (b, a)))
+    both = np.minimum(a[-1] - only_a, b[-1] - only_b)
+    return both >= least * (both + only_a + only_b)
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """MinHash band keys, one row of ``BANDS`` for each line.
+
+    Every shingle is hashed once and falls into one of ``BANDS * ROWS`` bins,
+    which keeps its smallest hash; a bin without shingles borrows from the next
+    one that has some.
+    """
+    bins = BANDS * ROWS
+    low = np.full(len(lines) * bins, _EMPTY)
+    for owner, hashes in _hashed(lines):
         np.minimum.at(low, owner * bins + (hashes >> np.uint64(33)).astype(np.int64) % bins, hashes)
     low = low.reshape(-1, bins)
     full, gaps = low.copy(), np.flatnonzero((low == _EMPTY).any(axis=1))
@@ -94,7 +117,7 @@ def band_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lines), 1))
     for row in range(ROWS):
         keys = _mix(keys * np.uint64(0x2545F4914F6CDD1D) + full[:, row::ROWS])
-    return keys, np.packbits(bits).view(np.uint64).reshape(-1, 2)
+    return keys
 
 
 @lru_cache(maxsize=64)
@@ -111,18 +134,9 @@ def alike(a: str, b: str, least: float) -> bool:
     return both >= least * (len(one) + len(two) - both)
 
 
-def may_be_alike(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
-    """False for pairs whose bitmaps and sizes rule out a Jaccard similarity of ``least``.
-
-    ``a`` and ``b`` have the rows bitmap (two) and number of shingles.  A bit that
-    only one line has stands for at least one shingle that the other lacks.
-    """
-    only_a, only_b = (np.bitwise_count((x[:2] & ~y[:2]).view(np.uint64)).sum(axis=0, dtype=np.int64) for x, y in ((a, b), (b, a)))
-    both = np.minimum(a[2] - only_a, b[2] - only_b)
-    return both >= least * (both + only_a + only_b)
-
-
-_BUCKETS = "band long, line long, low long, high long, size long"
+_BUCKETS = "band long, line long"
+# A bitmap of 256 bits and the number of shingles.
+_BITMAP = "bits0 long, bits1 long, bits2 long, bits3 long, size long"
 
 
 def _batch(rows: np.ndarray, names: str) -> pa.RecordBatch:
@@ -144,21 +158,25 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(recent) >= RECENT:
                 recent.clear()
             recent.update(new)
-            keys, bits = band_keys(list(new.values()))
-            sizes = np.fromiter((len(line) - SHINGLE_CHARS + 1 for line in new.values()), np.int64, len(new))
-            own = np.array([np.fromiter(new, np.uint64, len(new)).view(np.int64), *bits.view(np.int64).T, sizes])
-            yield _batch(np.vstack([keys.view(np.int64).ravel(), np.repeat(own, BANDS, axis=1)]), _BUCKETS)
+            own = np.repeat(np.fromiter(new, np.uint64, len(new)), BANDS)
+            yield _batch(np.array([band_keys(list(new.values())).ravel(), own]).view(np.int64), _BUCKETS)
+
+
+def _with_bitmap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bits = _batch(bitmaps(batch.column("content").to_pylist(), 256), _BITMAP)
+        yield pa.RecordBatch.from_arrays([*batch.columns, *bits.columns], [*batch.schema.names, *bits.schema.names])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows in order of bucket and line, those of buckets with several lines, each line once."""
-    rows, joined = np.zeros((5, 0), np.int64), False
+    rows, joined = np.zeros((2, 0), np.int64), False
     for batch in chain(batches, [None]):
         if batch is not None:
             rows = np.hstack([rows, _rows(batch)])
         if not rows.shape[1]:
             continue
-        rows = rows[:, np.r_[True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)]]
+        rows = rows[:, np.r_[True, (rows[:, 1:] != rows[:, :-1]).any(axis=0)]]
         same = rows[0, 1:] == rows[0, :-1]
         keep = np.r_[joined, same] | np.r_[same, False]
         if batch is None:
@@ -168,31 +186,27 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, joined = rows[:, -1:], bool(same[-1]) if len(same) else joined
 
 
-def _with_anchors(least: float):
+def _with_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of each line and its bucket's first lines, of rows in order of bucket."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = np.zeros((5, 0), np.int64)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            # The anchors of the last bucket so far come first, as it may go on here.
-            rows = np.hstack([rows, _rows(batch)])
-            starts = np.flatnonzero(np.r_[True, rows[0, 1:] != rows[0, :-1]])
-            first = np.repeat(starts, np.diff(np.r_[starts, rows.shape[1]]))
-            place = np.arange(rows.shape[1]) - first
-            for anchor in range(ANCHORS):
-                after = np.flatnonzero(place > anchor)
-                a, b = rows[1:, first[after] + anchor], rows[1:, after]
-                near = may_be_alike(a[1:], b[1:], least)
-                yield _batch(np.array([a[0, near], b[0, near]]), "a, b")
-            rows = rows[:, starts[-1]:][:, :ANCHORS]
-    return run
+    rows = np.zeros((2, 0), np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        # The anchors of the last bucket so far come first, as it may go on here.
+        rows = np.hstack([rows, _rows(batch)])
+        starts = np.flatnonzero(np.r_[True, rows[0, 1:] != rows[0, :-1]])
+        first = np.repeat(starts, np.diff(np.r_[starts, rows.shape[1]]))
+        place = np.arange(rows.shape[1]) - first
+        for anchor in range(ANCHORS):
+            after = np.flatnonzero(place > anchor)
+            yield _batch(np.array([rows[1, first[after] + anchor], rows[1, after]]), "a, b")
+        rows = rows[:, starts[-1]:][:, :ANCHORS]
 
 
 def _between_components(least: float):
     """Pairs of lines of different components, of rows in order of bucket and pair of blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = np.zeros((9, 0), np.int64)
+        rows = np.zeros((11, 0), np.int64)
         for batch in chain(batches, [None]):
             if batch is not None:
                 rows = np.hstack([rows, _rows(batch)])
@@ -203,11 +217,11 @@ def _between_components(least: float):
             ends = [*starts[1:], *([rows.shape[1]] if batch is None else [])]
             for start, end in zip(starts, ends):
                 group = rows[:, start:end]
-                one = group[:, group[8] == group[1, 0]]  # the members of the first block
+                one = group[:, group[5] == group[1, 0]]  # the members of the first block
                 for i in range(one.shape[1]):
-                    two = group[:, i + 1:] if group[1, 0] == group[2, 0] else group[:, group[8] != group[1, 0]]
-                    two = two[:, two[7] != one[7, i]]
-                    near = two[3, may_be_alike(one[4:7, i:i + 1], two[4:7], least)]
+                    two = group[:, i + 1:] if group[1, 0] == group[2, 0] else group[:, group[5] != group[1, 0]]
+                    two = two[:, two[4] != one[4, i]]
+                    near = two[3, may_be_alike(one[6:, i:i + 1], two[6:], least)]
                     if len(near):
                         yield _batch(np.array([np.full(len(near), one[3, i]), near]), "a, b")
             rows = rows[:, starts[-1]:] if batch is not None else rows[:, :0]
@@ -217,7 +231,12 @@ def _between_components(least: float):
 def _verify(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [alike(x, y, least) for x, y in zip(*(batch.column(c).to_pylist() for c in ("text_a", "text_b")))]
+            one, two = (batch.column(c).to_pylist() for c in ("text_a", "text_b"))
+            # Bitmaps of more bits than the buckets hold rule out most pairs that aren't alike.
+            number = {line: i for i, line in enumerate({*one, *two})}
+            bits = bitmaps(list(number), 1024)
+            near = may_be_alike(bits[:, [number[x] for x in one]], bits[:, [number[y] for y in two]], least)
+            found = [bool(n) and alike(x, y, least) for n, x, y in zip(near, one, two)]
             yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
     return run
 
@@ -233,7 +252,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
             .select("doc_id", "body", "place", "content", F.xxhash64("content").alias("line")))
 
 
-def _blocks(shared: DataFrame, roots: DataFrame) -> DataFrame:
+def _blocks(shared: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
     """Rows of the buckets whose lines aren't all in one component yet, once for each pair of blocks they belong to."""
     rows = shared.join(checked_broadcast(roots), F.col("line") == F.col("node"), "left").withColumn(
         "root", F.coalesce("root", "line")).drop("node")
@@ -245,7 +264,9 @@ def _blocks(shared: DataFrame, roots: DataFrame) -> DataFrame:
     return (rows.join(open_, "band").withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
             .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                    "line", "low", "high", "size", "root", "own"))
+                    "line", "root", "own")
+            .join(texts.drop("content"), "line")
+            .select("band", "i", "j", "line", "root", "own", *texts.columns[2:]))
 
 
 def line_components(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -260,15 +281,15 @@ def line_components(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
               .mapInArrow(_shared, _BUCKETS).checkpoint())
     texts = (_occurrences(docs).select("line", "content")
              .join(checked_broadcast(shared.select("line").distinct()), "line", "left_semi")
-             .dropDuplicates(["line"]).checkpoint())
+             .dropDuplicates(["line"]).mapInArrow(_with_bitmap, f"line long, content string, {_BITMAP}").checkpoint())
 
     def verified(pairs: DataFrame) -> DataFrame:
         return (pairs.distinct().join(texts.select(F.col("line").alias("a"), F.col("content").alias("text_a")), "a")
                 .join(texts.select(F.col("line").alias("b"), F.col("content").alias("text_b")), "b")
                 .select("a", "b", "text_a", "text_b").mapInArrow(_verify(least), "a long, b long"))
 
-    roots = components(verified(shared.mapInArrow(_with_anchors(least), "a long, b long")))
-    more = verified(_blocks(shared, roots).repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+    roots = components(verified(shared.mapInArrow(_with_anchors, "a long, b long")))
+    more = verified(_blocks(shared, roots, texts).repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
                     .mapInArrow(_between_components(least), "a long, b long")).checkpoint()
     if more.isEmpty():
         return roots

@@ -135,8 +135,7 @@ def test_bitmaps_never_rule_out_a_similar_pair():
     rng = random.Random(12)
     base = [prose(rng, rng.randrange(2, 40)) for _ in range(40)]
     texts = base + [t.replace(rng.choice(t.split()), "x", 1) for t in base] + ["a" * 8, "a" * 9, "a" * 30]
-    bits = lines.band_keys(texts)[1].view(np.int64).T
-    rows = np.vstack([bits, [len(t) - lines.SHINGLE_CHARS + 1 for t in texts]])
+    rows = lines.bitmaps(texts, 128)
     for (i, a), (j, b) in combinations(enumerate(texts), 2):
         assert lines.may_be_alike(rows[:, [i]], rows[:, [j]], 0.8)[0] or not lines.alike(a, b, 0.8)
 
