@@ -22,6 +22,8 @@ TITLED_DEPARTMENT = "Data&Cloud"
 MAX_TITLED_AGE = 65
 RETIREMENT_AGE_ABOVE = 65
 STAFF_COLUMNS = ["key", "emp_no", "name", "department", "age", "salary", "title", "total_salary"]
+# Columns whose change makes a new version of an employee.
+VERSION_COLUMNS = ["emp_no", "name", "department", "age", "salary"]
 
 
 def staff_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -65,6 +67,25 @@ def title_changes(df: DataFrame, split: Split | None = None) -> DataFrame:
         F.when(live, F.col("salary")).alias("total_salary"))
 
 
+def versions(df: DataFrame, split: Split | None = None) -> DataFrame:
+    """Every version of each employee, with the arrival numbers between which it was current.
+
+    A live row that repeats the version before it continues that version; a
+    delete ends it, and a return after a delete starts a new one.
+    """
+    rows = df.where(F.col("key").isNotNull()).select("seq", "ts", "key", "deleted", *VERSION_COLUMNS)
+    walked = running(rows, ["key"], [F.col("seq")], previous=["deleted", *VERSION_COLUMNS], split=split)
+    same = F.col("previous").isNotNull() & ~F.col("deleted") & ~F.col("previous.deleted")
+    for name in VERSION_COLUMNS:
+        same = same & F.col(name).eqNullSafe(F.col(f"previous.{name}"))
+    bounds = walked.where(~F.coalesce(same, F.lit(False))).drop("previous")
+    # Walked backwards, the row before is the one that replaced or ended the version.
+    ended = running(bounds, ["key"], [-F.col("seq")], previous=["seq"], split=split)
+    return ended.where(~F.col("deleted")).select(
+        "key", F.col("seq").alias("valid_from_seq"), F.col("previous.seq").alias("valid_to_seq"),
+        F.col("ts").alias("changed_at"), *VERSION_COLUMNS)
+
+
 def headcount_changes(df: DataFrame, split: Split | None = None) -> DataFrame:
     """Headcount and salary total of a department after each signed change.
 
@@ -158,6 +179,11 @@ def staff_retirement_tombstones(spark: SparkSession, root: str) -> DataFrame:
     return retirement_tombstones(staff_changes(spark, root))
 
 
+def staff_history(spark: SparkSession, root: str, split: Split | None = None) -> DataFrame:
+    """The employee changelog as a history table."""
+    return versions(staff_changes(spark, root), split)
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------
 
 _LAST = ("d AS (SELECT DISTINCT * FROM staff_changes), "
@@ -202,3 +228,11 @@ DEPARTMENT_HEADCOUNT_CHANGES_SQL = (
     f"WITH c AS ({DEPARTMENT_REGROUP_CHANGES_SQL}) SELECT seq, sign, department, "
     "sum(sign) OVER w AS headcount, coalesce(sum(sign * salary::DECIMAL(38,2)) OVER w, 0)::DOUBLE AS total_salary "
     "FROM c WINDOW w AS (PARTITION BY department ORDER BY seq, sign ROWS UNBOUNDED PRECEDING)")
+STAFF_HISTORY_SQL = (
+    "WITH t AS (SELECT *, (emp_no, name, department, age, salary) AS v FROM (SELECT DISTINCT * FROM staff_changes) "
+    "WHERE key IS NOT NULL), "
+    "b AS (SELECT * FROM t WINDOW w AS (PARTITION BY key ORDER BY seq) "
+    "QUALIFY deleted OR coalesce(lag(deleted) OVER w, true) OR lag(v) OVER w IS DISTINCT FROM v), "
+    "e AS (SELECT *, lead(seq) OVER (PARTITION BY key ORDER BY seq) AS valid_to_seq FROM b) "
+    "SELECT key, seq AS valid_from_seq, valid_to_seq, ts AS changed_at, emp_no, name, department, age, salary "
+    "FROM e WHERE NOT deleted")

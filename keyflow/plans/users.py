@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.text import first_field
 from keyflow.operators.changelog import change_stream, latest_per_key, table_snapshot
 from keyflow.operators.joins import as_of, checked_broadcast, interval_join, lookup_layout
-from keyflow.operators.ordered import Split
+from keyflow.operators.ordered import Split, layout_of, running
 from keyflow.sources.logs import read_distinct, read_log
 
 JOIN_BOUND_MS = 60_000
@@ -73,6 +73,37 @@ def user_table_join(spark: SparkSession, root: str) -> DataFrame:
         "key", F.concat(F.col("info"), F.lit(ENRICH_SEPARATOR), F.col("address")).alias("joined"))
 
 
+def joined_table_changes(info: DataFrame, address: DataFrame, split: Split | None = None) -> DataFrame:
+    """Every change of the joined user table, as a row of either log arrives.
+
+    One ordered scan over both logs gives each row the latest value of its key
+    in either table; a second tells whether the key was joined before the row.
+    On equal ``seq`` info comes first.  A delete is emitted only for a key that
+    was joined until then.
+    """
+    sides = [df.where(F.col("key").isNotNull()).select("seq", "key", "value", F.lit(side).alias("side"))
+             for side, df in enumerate([info, address])]
+    rows = sides[0].unionByName(sides[1])
+    order = [F.col("seq"), F.col("side")]
+    layout = layout_of(rows, ["key"], order[0], split)
+    version = F.struct("seq", "value")
+    tables = running(rows, ["key"], order, layout=layout,
+                     aggs={"info": ("max", F.when(F.col("side") == 0, version)),
+                           "address": ("max", F.when(F.col("side") == 1, version))})
+    joined = F.concat(F.col("info.value"), F.lit(ENRICH_SEPARATOR), F.col("address.value"))
+    now = tables.select("seq", "side", "key", joined.alias("joined"), joined.isNotNull().alias("live"))
+    walked = running(now, ["key"], order, previous=["live"], layout=layout)
+    return (walked.where(F.col("live") | F.coalesce(F.col("previous.live"), F.lit(False)))
+            .select("seq", F.when(F.col("side") == 0, "info").otherwise("address").alias("source"), "key",
+                    (~F.col("live")).alias("deleted"), "joined"))
+
+
+def user_table_join_changes(spark: SparkSession, root: str, split: Split | None = None) -> DataFrame:
+    """Every change of the joined user-info and user-address table."""
+    keyed = F.col("key").isNotNull()
+    return joined_table_changes(user_info(spark, root, keyed), user_address(spark, root, keyed), split)
+
+
 # -- interval joins ----------------------------------------------------------------
 
 def _sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -244,3 +275,12 @@ USER_ADDRESS_GLOBAL_JOIN_SQL = (
 LOG_SCAN_SQL = "SELECT DISTINCT seq, epoch_ms(ts) AS timestamp_ms, key, value FROM user_info"
 PUBLISH_TIMESTAMPED_SQL = ("SELECT DISTINCT seq, encode(key) AS key, encode(value) AS value, "
                            "make_timestamp(epoch_ms(ts) * 1000) AS timestamp FROM user_info")
+USER_TABLE_JOIN_CHANGES_SQL = (
+    "WITH t AS (SELECT seq, 0 AS side, key, value FROM (SELECT DISTINCT * FROM user_info) UNION ALL "
+    "SELECT seq, 1, key, value FROM (SELECT DISTINCT * FROM user_address)), "
+    "v AS (SELECT *, arg_max({'v': value}, seq) FILTER (side = 0) OVER w AS i, "
+    "arg_max({'v': value}, seq) FILTER (side = 1) OVER w AS a FROM t WHERE key IS NOT NULL "
+    "WINDOW w AS (PARTITION BY key ORDER BY seq, side)), "
+    "j AS (SELECT *, i.v || ' come from ' || a.v AS joined FROM v) "
+    "SELECT seq, if(side = 0, 'info', 'address') AS source, key, joined IS NULL AS deleted, joined FROM j "
+    "QUALIFY joined IS NOT NULL OR lag(joined) OVER (PARTITION BY key ORDER BY seq, side) IS NOT NULL")
