@@ -26,18 +26,21 @@ from keyflow.llm.components import components
 from keyflow.operators.joins import checked_broadcast
 from keyflow.session import ensure_checkpoint_dir
 
-# Characters of a shingle; a shorter line is one shingle.
-SHINGLE_CHARS = 8
+# Characters of a shingle; a shorter line is one shingle.  One changed character alters this many shingles, so with
+# long ones a short line with a changed word falls below the similarity bound.
+SHINGLE_CHARS = 4
 SIMILARITY = 0.8
 # Bands of a signature and values in each: lines at the similarity bound meet in
-# some band with a chance of 1 - (1 - 0.8**3)**9, over 99.8 %.
-BANDS, ROWS = 9, 3
+# some band with a chance of 1 - (1 - 0.8**4)**13, over 99.8 %.
+BANDS, ROWS = 13, 4
 # Members of a band's bucket that all others in it are compared with first.
 ANCHORS = 4
 # Lines of a bucket that one task compares with as many others afterwards.
 BLOCK = 4096
 # Line hashes that a task remembers, so as not to give out a common line again and again.
 RECENT = 1 << 18
+# Bits of the bitmaps that rule out unlike lines of a bucket, and pairs of them compared at a time.
+WIDTH, PAIRS = 512, 1 << 16
 # Characters hashed at a time.
 CHUNK = 1 << 19
 
@@ -75,11 +78,15 @@ def _hashed(lines: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def bitmaps(lines: list[str], width: int) -> np.ndarray:
-    """A column for each line: ``width`` bits, of which every shingle sets one, then the number of shingles."""
+    """A column for each line: ``width`` bits, of which every shingle sets one, then the number of distinct shingles."""
     bits = np.zeros(len(lines) * width, bool)
+    owners, marks = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for owner, hashes in _hashed(lines):
         bits[owner * width + (hashes % np.uint64(width)).astype(np.int64)] = True
-    sizes = np.fromiter((max(1, len(line) - SHINGLE_CHARS + 1) for line in lines), np.int64, len(lines))
+        owners.append(owner)
+        marks.append(_mix(hashes + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+    first = np.unique(np.concatenate(marks), return_index=True)[1]
+    sizes = np.bincount(np.concatenate(owners)[first], minlength=len(lines))
     return np.vstack([np.packbits(bits).view(np.int64).reshape(-1, width // 64).T, sizes])
 
 
@@ -91,7 +98,7 @@ def may_be_alike(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
     only_a, only_b = (np.bitwise_count((x[:-1] & ~y[:-1]).view(np.uint64)).sum(axis=0, dtype=np.int64)
                       for x, y in ((a, b), (b, a)))
     both = np.minimum(a[-1] - only_a, b[-1] - only_b)
-    return both >= least * (both + only_a + only_b)
+    return both >= least * (a[-1] + b[-1] - both)
 
 
 def band_keys(lines: list[str]) -> np.ndarray:
@@ -135,8 +142,8 @@ def alike(a: str, b: str, least: float) -> bool:
 
 
 _BUCKETS = "band long, line long"
-# A bitmap of 256 bits and the number of shingles.
-_BITMAP = "bits0 long, bits1 long, bits2 long, bits3 long, size long"
+# A bitmap and the number of distinct shingles.
+_BITMAP = ", ".join([*(f"bits{i} long" for i in range(WIDTH // 64)), "size long"])
 
 
 def _batch(rows: np.ndarray, names: str) -> pa.RecordBatch:
@@ -164,8 +171,8 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _with_bitmap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        bits = _batch(bitmaps(batch.column("content").to_pylist(), 256), _BITMAP)
-        yield pa.RecordBatch.from_arrays([*batch.columns, *bits.columns], [*batch.schema.names, *bits.schema.names])
+        bits = _batch(bitmaps(batch.column("content").to_pylist(), WIDTH), _BITMAP)
+        yield pa.RecordBatch.from_arrays([batch.column("line"), *bits.columns], ["line", *bits.schema.names])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,27 +193,30 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, joined = rows[:, -1:], bool(same[-1]) if len(same) else joined
 
 
-def _with_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each line and its bucket's first lines, of rows in order of bucket."""
-    rows = np.zeros((2, 0), np.int64)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        # The anchors of the last bucket so far come first, as it may go on here.
-        rows = np.hstack([rows, _rows(batch)])
-        starts = np.flatnonzero(np.r_[True, rows[0, 1:] != rows[0, :-1]])
-        first = np.repeat(starts, np.diff(np.r_[starts, rows.shape[1]]))
-        place = np.arange(rows.shape[1]) - first
-        for anchor in range(ANCHORS):
-            after = np.flatnonzero(place > anchor)
-            yield _batch(np.array([rows[1, first[after] + anchor], rows[1, after]]), "a, b")
-        rows = rows[:, starts[-1]:][:, :ANCHORS]
+def _with_anchors(least: float):
+    """Pairs of each line and those of its bucket's first lines that it may be like, of rows in order of bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = np.zeros((3 + WIDTH // 64, 0), np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # The anchors of the last bucket so far come first, as it may go on here.
+            rows = np.hstack([rows, _rows(batch)])
+            starts = np.flatnonzero(np.r_[True, rows[0, 1:] != rows[0, :-1]])
+            first = np.repeat(starts, np.diff(np.r_[starts, rows.shape[1]]))
+            place = np.arange(rows.shape[1]) - first
+            for anchor in range(ANCHORS):
+                after = np.flatnonzero(place > anchor)
+                after = after[may_be_alike(rows[2:, first[after] + anchor], rows[2:, after], least)]
+                yield _batch(np.array([rows[1, first[after] + anchor], rows[1, after]]), "a, b")
+            rows = rows[:, starts[-1]:][:, :ANCHORS]
+    return run
 
 
 def _between_components(least: float):
     """Pairs of lines of different components, of rows in order of bucket and pair of blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = np.zeros((11, 0), np.int64)
+        rows = np.zeros((7 + WIDTH // 64, 0), np.int64)
         for batch in chain(batches, [None]):
             if batch is not None:
                 rows = np.hstack([rows, _rows(batch)])
@@ -217,13 +227,19 @@ def _between_components(least: float):
             ends = [*starts[1:], *([rows.shape[1]] if batch is None else [])]
             for start, end in zip(starts, ends):
                 group = rows[:, start:end]
-                one = group[:, group[5] == group[1, 0]]  # the members of the first block
-                for i in range(one.shape[1]):
-                    two = group[:, i + 1:] if group[1, 0] == group[2, 0] else group[:, group[5] != group[1, 0]]
-                    two = two[:, two[4] != one[4, i]]
-                    near = two[3, may_be_alike(one[6:, i:i + 1], two[6:], least)]
-                    if len(near):
-                        yield _batch(np.array([np.full(len(near), one[3, i]), near]), "a, b")
+                within = group[1, 0] == group[2, 0]
+                first = group[5] == group[1, 0]  # the members of the first block
+                one, two = group[:, first], group if within else group[:, ~first]
+                step = max(1, PAIRS // group.shape[1])
+                for i in range(0, one.shape[1], step):
+                    part = one[:, i:i + step]
+                    apart = part[4][:, None] != two[4]
+                    if within:  # each pair once
+                        apart &= part[3][:, None] < two[3]
+                    a, b = np.nonzero(apart)
+                    near = may_be_alike(part[6:, a], two[6:, b], least)
+                    if near.any():
+                        yield _batch(np.array([part[3, a[near]], two[3, b[near]]]), "a, b")
             rows = rows[:, starts[-1]:] if batch is not None else rows[:, :0]
     return run
 
@@ -252,7 +268,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
             .select("doc_id", "body", "place", "content", F.xxhash64("content").alias("line")))
 
 
-def _blocks(shared: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+def _blocks(shared: DataFrame, roots: DataFrame, bits: DataFrame) -> DataFrame:
     """Rows of the buckets whose lines aren't all in one component yet, once for each pair of blocks they belong to."""
     rows = shared.join(checked_broadcast(roots), F.col("line") == F.col("node"), "left").withColumn(
         "root", F.coalesce("root", "line")).drop("node")
@@ -265,8 +281,8 @@ def _blocks(shared: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
             .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                     "line", "root", "own")
-            .join(texts.drop("content"), "line")
-            .select("band", "i", "j", "line", "root", "own", *texts.columns[2:]))
+            .join(bits, "line")
+            .select("band", "i", "j", "line", "root", "own", *bits.columns[1:]))
 
 
 def line_components(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -279,17 +295,23 @@ def line_components(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     shared = (docs.select("text").mapInArrow(_bands, _BUCKETS)
               .repartition("band").sortWithinPartitions("band", "line")
               .mapInArrow(_shared, _BUCKETS).checkpoint())
-    texts = (_occurrences(docs).select("line", "content")
-             .join(checked_broadcast(shared.select("line").distinct()), "line", "left_semi")
-             .dropDuplicates(["line"]).mapInArrow(_with_bitmap, f"line long, content string, {_BITMAP}").checkpoint())
+    every = _occurrences(docs).select("line", "content")
+    bits = (every.join(checked_broadcast(shared.select("line").distinct()), "line", "left_semi")
+            .mapInArrow(_with_bitmap, f"line long, {_BITMAP}").dropDuplicates(["line"]).checkpoint())
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return (pairs.distinct().join(texts.select(F.col("line").alias("a"), F.col("content").alias("text_a")), "a")
+        # Only the texts of lines that may be alike are moved.
+        pairs = pairs.distinct().checkpoint()
+        paired = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+        texts = every.join(checked_broadcast(paired), "line", "left_semi").dropDuplicates(["line"])
+        return (pairs.join(texts.select(F.col("line").alias("a"), F.col("content").alias("text_a")), "a")
                 .join(texts.select(F.col("line").alias("b"), F.col("content").alias("text_b")), "b")
                 .select("a", "b", "text_a", "text_b").mapInArrow(_verify(least), "a long, b long"))
 
-    roots = components(verified(shared.mapInArrow(_with_anchors, "a long, b long")))
-    more = verified(_blocks(shared, roots, texts).repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+    buckets = (shared.join(bits, "line").select("band", "line", *bits.columns[1:])
+               .repartition("band").sortWithinPartitions("band", "line"))
+    roots = components(verified(buckets.mapInArrow(_with_anchors(least), "a long, b long")))
+    more = verified(_blocks(shared, roots, bits).repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
                     .mapInArrow(_between_components(least), "a long, b long")).checkpoint()
     if more.isEmpty():
         return roots

@@ -104,6 +104,25 @@ def test_lines_keep_their_first_occurrence(spark):
     assert got == {0: f"one of a kind\n{line}", 1: "\nlast line of this text", 2: "", 3: None, 4: "", None: "no id"}
 
 
+def test_short_lines_with_a_changed_word_are_near_copies(spark):
+    copies = [
+        ("Share this page with all of us", "Share this page with all of it"),
+        ("All prices include tax and delivery to you", "All prices include tax and delivery to us"),
+        ("The museum is open from ten to five on every day but Monday",
+         "The museum is open from ten to five on every day but Sunday"),
+        ("Please read the terms of use and the notes on privacy before you write a comment",
+         "Please read the terms of use and the notes on privacy before you post a comment"),
+        ("Our newsletter brings you the best recipes of the week, straight from the kitchen to your inbox",
+         "Our newsletter brings you the best recipes of the month, straight from the kitchen to your inbox"),
+        ("This article was first printed in the spring edition of the magazine and is shown here with the consent of its author",
+         "This article was first printed in the autumn edition of the magazine and is shown here with the consent of its author"),
+    ]
+    others = ["The museum shop sells books, cards and a few old maps of the town", "Share your best recipes with us"]
+    first, changed = zip(*copies)
+    got = lines.dedup_lines(documents(spark, [*first, *others, *changed])).where("doc_id is not null").orderBy("doc_id")
+    assert [r["text"] for r in got.collect()] == [*first, *others, *[""] * len(copies)]
+
+
 def test_similar_lines_are_tied_like_by_brute_force(spark, monkeypatch):
     monkeypatch.setattr(lines, "BLOCK", 16)  # large buckets are compared in several blocks
     rng = random.Random(6)
