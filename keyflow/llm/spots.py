@@ -29,6 +29,8 @@ CONTENT_WORDS = 2
 # Words after an anchor that are searched for content words; so many words without an anchor make the next one an anchor.
 REACH = 8
 SIMILARITY = 0.8
+# Documents of a bucket that one task compares with as many others.
+BLOCK = 1024
 # Documents sorted side by side, and the most split points kept for that.
 SHARD_ROWS, MAX_SHARDS = 500, 1 << 16
 
@@ -76,27 +78,56 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
             .otherwise(both / (small + large - both)))
 
 
+def _between_components(rows: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of documents that share a bucket of ``rows``, are in different components and may be similar."""
+    tied = rows.join(roots, F.col("id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "id")).drop("node")
+    # Buckets of up to three documents have been compared in full.
+    open_ = (tied.groupBy("part", "spot").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("n > 3 and low != high").select("part", "spot", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    # Every document is in one block of its bucket, and each pair of blocks is compared by itself.
+    dealt = (tied.join(open_, ["part", "spot"]).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")))
+    here = ["part", "spot", "i", "j"]
+    one, two = (dealt.select(*here, *[F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "own", "size", "place")])
+                for side in ("a", "b"))
+    # Sets are sorted, so what they share lies before this spot in both, or from it on in both.
+    most = F.least("place_a", "place_b") + F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    return (one.join(two, here).where((F.col("id_a") < F.col("id_b")) & (F.col("root_a") != F.col("root_b"))
+                                      & ((F.col("i") == F.col("j")) | (F.col("own_a") != F.col("own_b")))
+                                      & (most >= least * (F.col("size_a") + F.col("size_b") - most)))
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+
+
 def near_copies(prints: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """(doc_id, copy_of) for the rows of (doc_id, spots): the smallest id of each group of similar documents.
 
     Similar sets share one of their rarest-by-hash spots, and their sizes lie
     in the same partition or neighbouring ones.  In each bucket of such a spot
-    every document is compared with the first and the last, so a large group
-    of copies makes no more pairs than it has members.
+    every document is first compared with the first and the last, which joins
+    most of a large group of copies; then only documents of different
+    components are compared, so no link between components is missed.
     """
     ensure_checkpoint_dir(prints.sparkSession)
     sets = (prints.where("doc_id is not null").groupBy("spots").agg(F.min("doc_id").alias("id"))
             .withColumn("size", F.size("spots")).checkpoint())
     part = F.floor(F.log(F.greatest(F.col("size"), F.lit(1)).cast("double")) / F.log(F.lit(1 / least))).cast("int")
     prefix = F.slice("spots", 1, F.greatest(F.lit(1), F.col("size") - F.ceil(F.col("size") * least).cast("int") + 1))
-    rows = (sets.select("id", F.explode(F.array(part, part + 1)).alias("part"), prefix.alias("prefix"))
-            .select("id", "part", F.explode("prefix").alias("spot")))
+    rows = (sets.select("id", "size", F.explode(F.array(part, part + 1)).alias("part"), prefix.alias("prefix"))
+            .select("id", "size", "part", F.posexplode("prefix").alias("place", "spot")))
+    left, right = (sets.select(F.col("id").alias(c), F.col("spots").alias(f"spots_{c}")) for c in ("a", "b"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(left, "a").join(right, "b")
+                .where(likeness(F.col("spots_a"), F.col("spots_b"), least) >= least).select("a", "b"))
+
     ends = rows.groupBy("part", "spot").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     pairs = (rows.join(ends, ["part", "spot"]).select("id", F.explode(F.array("low", "high")).alias("other"))
              .where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    left, right = (sets.select(F.col("id").alias(c), F.col("spots").alias(f"spots_{c}")) for c in ("a", "b"))
-    links = pairs.join(left, "a").join(right, "b").where(likeness(F.col("spots_a"), F.col("spots_b"), least) >= least)
-    roots = components(links.select("a", "b"))
+    roots = components(similar(pairs))
+    more = similar(_between_components(rows, roots, least)).checkpoint()
+    if not more.isEmpty():
+        roots = components(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     groups = sets.join(roots, sets["id"] == roots["node"], "left").select("spots", F.coalesce("root", "id").alias("copy_of"))
     return prints.join(groups, "spots", "left").select("doc_id", "copy_of")
 

@@ -215,6 +215,26 @@ def test_spots_of_next_documents_and_copies(spark):
     assert copies == {**{i: i for i in range(len(texts))}, 30: 0, 31: 1}
 
 
+def test_near_copies_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(spots, "BLOCK", 16)  # large buckets are compared in several blocks
+    rng = random.Random(13)
+    sets, drifting = [], list(range(100, 140))
+    for i in range(80):  # each set is like the next ones only, yet many share a bucket
+        drifting[rng.randrange(8, 40)] = 1000 + i
+        sets.append(sorted(drifting))
+    sets += [sorted(rng.sample(range(12), rng.randrange(4, 8))) for _ in range(60)]
+    order = rng.sample(range(len(sets)), len(sets))
+    sets = [sets[i] for i in order]
+    root = list(range(len(sets)))
+    close = [(a, b) for a, b in combinations(root, 2)
+             if 5 * len(set(sets[a]) & set(sets[b])) >= 4 * len(set(sets[a]) | set(sets[b]))]
+    for _ in range(len(sets)):
+        for a, b in close:
+            root[a] = root[b] = min(root[a], root[b])
+    got = spots.near_copies(spark.createDataFrame([*enumerate(sets)], "doc_id long, spots array<int>"))
+    assert {r["doc_id"]: r["copy_of"] for r in got.collect()} == dict(enumerate(root))
+
+
 def test_quality_and_language_of_held_out_documents(spark):
     root = f"{data_root()}/sf0.1"
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
