@@ -2,8 +2,8 @@
 
 A topic record has ``key`` and ``value`` as bytes, plus ``topic``,
 ``partition``, ``offset`` and ``timestamp``.  ``from_topic_records`` turns
-such records into a log of the library's layout: ``seq`` from the append time and
-the position in the topic, ``ts`` from the record timestamp, and the payload columns decoded
+such records into a log of the library's layout: ``seq`` from the order of append time and
+position in the topic, ``ts`` from the record timestamp, and the payload columns decoded
 from JSON with the log's fixed schema (a payload that does not decode, and a
 null value, become a tombstone on changelogs).
 
@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.codecs import ISO_MILLIS
+from keyflow.operators.ordered import running
 from keyflow.sources.logs import LOG_DDL
 
-# Below the milliseconds of append time: 1024 partitions, and 4096 records of a partition in one millisecond.
+# In a stream's arrival numbers, below the milliseconds of append time: 1024 partitions, and 4096 records of a partition in one millisecond.
 PARTITION_BITS, OFFSET_BITS = 10, 12
 # Logs whose value is a single text column, not a JSON record.
 TEXT_VALUED = {"text_lines", "user_info", "user_address", "shot_log", "heartbeats"}
@@ -30,12 +31,26 @@ CHANGELOGS = {"patient_changes", "room_changes", "staff_changes"}
 
 
 def topic_seq(timestamp: Column, partition: Column, offset: Column) -> Column:
-    """A unique arrival number: by append time, then partition, then offset."""
+    """An arrival number for streams: by append time, then partition, then offset.
+
+    It holds the low bits of partition and offset only, so it can repeat among
+    records of one millisecond that are 4096 offsets or 1024 partitions apart.
+    """
     return (F.shiftleft(F.unix_millis(timestamp), PARTITION_BITS + OFFSET_BITS)
             + partition.cast("long") % (1 << PARTITION_BITS) * (1 << OFFSET_BITS)
             + offset.cast("long") % (1 << OFFSET_BITS))
 
 
+def numbered(records: DataFrame, after: int = 0) -> DataFrame:
+    """Stored topic records, each once, with their rank by append time, partition and offset as ``seq``.
+
+    The first number is ``after`` + 1.
+    """
+    place = [c for c in ("topic", "partition", "offset") if c in records.columns]
+    ranked = running(records.dropDuplicates(place), [], ["timestamp", *place], {"seq": ("count", F.lit(1))})
+    return ranked.withColumn("seq", F.col("seq") + F.lit(after))
+
+
 def _payload_fields(name: str) -> list[tuple[str, str]]:
     envelope = {"seq", "ts", "key", "deleted"}
     fields = []
@@ -46,11 +61,19 @@ def _payload_fields(name: str) -> list[tuple[str, str]]:
     return fields
 
 
-def from_topic_records(records: DataFrame, name: str) -> DataFrame:
-    """Records of a topic (Kafka layout) as log ``name`` with its fixed schema."""
+def from_topic_records(records: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Records of a topic (Kafka layout) as log ``name`` with its fixed schema.
+
+    Stored records are numbered from ``after`` + 1; to append to a log, give its
+    largest ``seq``.  A stream's records are numbered by ``topic_seq``.
+    """
+    if records.isStreaming:
+        records = records.withColumn("seq", topic_seq(F.col("timestamp"), F.col("partition"), F.col("offset")))
+    else:
+        records = numbered(records, after)
     key = F.decode(F.col("key"), "UTF-8")
     text = F.decode(F.col("value"), "UTF-8")
-    base = [topic_seq(F.col("timestamp"), F.col("partition"), F.col("offset")).alias("seq"), F.col("timestamp").alias("ts")]
+    base = [F.col("seq"), F.col("timestamp").alias("ts")]
     fields = _payload_fields(name)
     if name in TEXT_VALUED:
         if name == "heartbeats":

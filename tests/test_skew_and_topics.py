@@ -56,6 +56,15 @@ def test_topic_records_arrive_in_append_order_and_keep_their_fields(spark):
     assert {(r["first_name"], r["customer_id"], r["price"]) for r in got} == {("Ada", "C1", 3.5)}
 
 
+def test_topic_records_of_one_millisecond_keep_their_order_and_identity(spark):
+    places = [(0, 4095), (0, 4096), (0, 8191), (0, 8192), (1024, 4095), (0, 4095)]  # the last is a repeated delivery
+    records = spark.createDataFrame([(b"a", f"{p}-{o}".encode(), p, o) for p, o in places],
+                                    "key binary, value binary, partition int, offset long")
+    got = from_topic_records(records.withColumn("timestamp", F.timestamp_millis(F.lit(1))), "user_info", after=10)
+    assert [(r["seq"], r["value"]) for r in got.orderBy("seq").collect()] == [
+        (11, "0-4095"), (12, "0-4096"), (13, "0-8191"), (14, "0-8192"), (15, "1024-4095")]
+
+
 def test_null_text_deletes_a_topic_key(spark):
     records = spark.createDataFrame([(b"a", b"null", 0, 0, 1)], "key binary, value binary, partition int, offset long, at long")
     got = from_topic_records(records.withColumn("timestamp", F.timestamp_millis("at")), "room_changes").first()
