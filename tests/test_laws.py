@@ -91,3 +91,15 @@ def test_wallclock_counts_cover_every_addressed_hit_once(spark, folder):
     total = counts.agg(F.sum("hits")).first()[0]
     assert total == traffic.addressed(spark, root).count()
     assert counts.count() == counts.select("remote_address", "window_start").distinct().count()
+
+
+def test_wallclock_counts_use_the_minute_in_which_a_hit_landed(spark, tmp_path):
+    spark.sql("SELECT id AS seq, timestamp_millis(0) AS ts, '/' AS page, 'a' AS remote_address FROM range(1, 8)").write.parquet(
+        f"{tmp_path}/web_hits.parquet")
+    # The batch up to 2 is a retry that ends after the one up to 4; the last hit hasn't landed.
+    spark.sql("SELECT CAST(n AS BIGINT) AS up_to_seq, timestamp_seconds(s) AS landed_at "
+              "FROM VALUES (1, 30), (2, 500), (4, 70), (4, 70), (6, 130) AS t(n, s)").write.parquet(
+        f"{tmp_path}/hit_landings.parquet")
+    got = traffic.wallclock_hit_counts(spark, str(tmp_path)).select(
+        F.unix_seconds("window_start").alias("start"), F.unix_seconds("window_end").alias("end"), "hits").collect()
+    assert {tuple(r) for r in got} == {(0, 60, 1), (60, 120, 3), (120, 180, 2), (None, None, 1)}
