@@ -19,8 +19,8 @@ from keyflow.llm import (
     main_text,
     pieces,
     quality,
+    sharding,
     simhash,
-    spots,
     token_files,
     tokens,
 )
@@ -30,6 +30,8 @@ from keyflow.session import checkpoint_root
 # Id that ends each document of a token file, and the tokens that a training context holds.
 END_OF_TEXT = 2
 CONTEXT_TOKENS = 2048
+# Shards that a corpus is spread over.
+SHARDS = 8
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,19 +59,6 @@ def packed_token_files(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, whose second half is the next document's start."""
-    rows = spots.with_next(read_table(spark, root, "documents")).withColumn("n_chars", F.length("text").cast("long"))
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half))
-    rows = spots.with_spots(rows.withColumn("edited", edited), {"edited_spots": "edited"})
-    return rows.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), spots.as_text(F.col("spots")).alias("fingerprint"),
-        spots.as_text(F.col("edited_spots")).alias("edited_fingerprint"),
-        spots.likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
-        spots.likeness(F.col("spots"), F.col("next_spots")).alias("near_next"))
-
-
 def page_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return main_text.extract(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
@@ -114,3 +103,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every document and the text that they decode to."""
     return pieces.encode_and_decode(read_table(spark, root, "documents"), piece_model())
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Shard of every document by its id, and its shard after one more is added."""
+    placed = sharding.assign_shards(read_table(spark, root, "documents"), sharding.shard_tree(SHARDS), sharding.shard_tree(SHARDS + 1))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
