@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from keyflow.functions.text import first_field
 from keyflow.operators.changelog import latest_per_key
 from keyflow.operators.joins import as_of
-from keyflow.operators.ordered import with_stream_time
 from keyflow.plans.users import ENRICH_SEPARATOR, JOIN_BOUND_MS, PAIR_SEPARATOR, joined_table_changes
 from keyflow.streaming.arrivals import ArrivalJob, Tables, replay
+from keyflow.streaming.windows import carried_stream_time, reached_ms
 
 LOGS = ("user_info", "user_address")
 # An event further behind the latest event time is dropped.
@@ -47,9 +47,8 @@ def join_events(rows: DataFrame, state: Tables, after: int) -> tuple[Tables, Tab
     events = (rows.where(F.col("value").isNotNull())
               .select("side", "seq", "ts", first_field(F.col("value")).alias("user_id"), "value"))
     clock = state["clock"].unionByName(events.select("ts")).agg(F.max("ts").alias("ts"))
-    before, latest = (df.select(F.max(F.unix_millis("ts"))).first()[0] for df in (state["clock"], clock))
-    reached = F.greatest(F.unix_millis("stream_time"), F.lit(before).cast("long"))
-    new = (with_stream_time(events).where(F.unix_millis("ts") >= reached - JOIN_GRACE_MS).drop("stream_time"))
+    timed = carried_stream_time(events, reached_ms(state["clock"]))
+    new = timed.where(F.unix_millis("ts") >= F.unix_millis("stream_time") - JOIN_GRACE_MS).drop("stream_time")
     known = state["recent"].unionByName(new)
 
     found = earlier_partners(new, known)
@@ -62,7 +61,7 @@ def join_events(rows: DataFrame, state: Tables, after: int) -> tuple[Tables, Tab
         pick("seq", "other_seq").alias("left_seq"), pick("other_seq", "seq").alias("right_seq"), "user_id",
         F.concat(F.coalesce(pick("value", "other_value"), F.lit("null")), F.lit(PAIR_SEPARATOR),
                  F.coalesce(pick("other_value", "value"), F.lit("null"))).alias("joined"))
-    may_match = F.unix_millis("ts") >= F.lit(latest).cast("long") - (JOIN_GRACE_MS + JOIN_BOUND_MS)
+    may_match = F.unix_millis("ts") >= F.lit(reached_ms(clock)).cast("long") - (JOIN_GRACE_MS + JOIN_BOUND_MS)
     return {"joined": joined}, {"recent": known.where(may_match), "clock": clock}
 
 

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 import time
+from datetime import datetime, timezone
 
+import duckdb
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from keyflow.plans.health import HEARTBEAT_WINDOW_STATE_SQL, PATIENT_ROOM_JOIN_SQL, patient_room_changelog
+from keyflow.plans.traffic import LATE_HIT_AUDIT_SQL, PAGE_HOPPING_COUNTS_SQL
 from keyflow.plans.users import USER_TABLE_JOIN_CHANGES_SQL
-from keyflow.sources.logs import read_log
-from keyflow.streaming import arrivals, users
+from keyflow.sources.logs import LOG_DDL, read_log
+from keyflow.streaming import arrivals, patients, purchases, traffic, users
 from tests.compare import duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_root
 
@@ -20,6 +25,8 @@ JOBS = {
     "interval join": (users.INTERVAL_JOIN, "joined", users.USER_INTERVAL_JOIN_STREAM_SQL),
     "enrichment": (users.ENRICHMENT, "enriched", users.USER_ADDRESS_ENRICH_STREAM_SQL),
     "table join": (users.TABLE_JOIN, "changes", USER_TABLE_JOIN_CHANGES_SQL),
+    "heartbeat alerts": (patients.MONITOR, "alerts", patients.HEARTBEAT_ALERTS_STREAM_SQL),
+    "late hits": (traffic.TRAFFIC, "late", LATE_HIT_AUDIT_SQL),
 }
 
 
@@ -53,10 +60,99 @@ def test_batches_and_a_stop_change_nothing(spark, name):
     job, output, sql = JOBS[name]
     source, root, folder = os.path.join(data_root(), "odd"), tempfile.mkdtemp(), tempfile.mkdtemp()
     # The logs are cut differently, so that one is ahead of the others in every batch.
-    files = {log: 2 + side for side, log in enumerate(job.logs)}
+    files = {log: 2 - side % 2 for side, log in enumerate(job.logs)}
     land(spark, root, job, source, files, 0, 2)
     run(spark, job, root, folder)
     arrivals.current(spark, job, folder)[0][output].collect()
     land(spark, root, job, source, files, 1, 2)
     run(spark, job, root, folder)
     assert rows_of_spark(arrivals.current(spark, job, folder)[0][output]) == rows_of_sql(duck(source), sql)
+
+
+def test_monitor_keeps_readable_minutes_and_the_patient_room_table(spark):
+    source, root, folder = os.path.join(data_root(), "odd"), tempfile.mkdtemp(), tempfile.mkdtemp()
+    land(spark, root, patients.MONITOR, source, {"heartbeats": 2, "patient_changes": 2, "room_changes": 1})
+    run(spark, patients.MONITOR, root, folder)
+    outputs, state = arrivals.current(spark, patients.MONITOR, folder)
+    counts = patients.minute_counts(outputs, state).select("patient_id", "window_start", "window_end", "heart_beats")
+    assert state["open"].count() and outputs["minutes"].count()
+    assert rows_of_spark(counts) == rows_of_sql(duck(source), HEARTBEAT_WINDOW_STATE_SQL)
+    assert rows_of_spark(patients.patient_rooms(state)) == rows_of_sql(duck(source), PATIENT_ROOM_JOIN_SQL)
+
+
+def test_room_changes_reach_patients_of_earlier_batches(spark):
+    source, root, folder = os.path.join(data_root(), "odd"), tempfile.mkdtemp(), tempfile.mkdtemp()
+    land(spark, root, patients.PATIENT_ROOMS, source, {"patient_changes": 3, "room_changes": 3})
+    run(spark, patients.PATIENT_ROOMS, root, folder)
+    outputs, state = arrivals.current(spark, patients.PATIENT_ROOMS, folder)
+    assert rows_of_spark(outputs["changes"]) == rows_of_spark(patient_room_changelog(spark, source))
+    assert rows_of_spark(patients.patient_rooms(state)) == rows_of_sql(duck(source), PATIENT_ROOM_JOIN_SQL)
+
+
+def test_loyalty_outputs_and_totals_outlive_batches(spark):
+    source, root, folder = os.path.join(data_root(), "odd"), tempfile.mkdtemp(), tempfile.mkdtemp()
+    land(spark, root, purchases.LOYALTY, source, {"purchase_log": 3})
+    run(spark, purchases.LOYALTY, root, folder)
+    expected = rows_of_sql(duck(source), purchases.RETAIL_LOYALTY_STREAM_SQL)
+    outputs, _ = arrivals.current(spark, purchases.LOYALTY, folder)
+    assert rows_of_spark(purchases.deliveries(outputs)) == expected
+    assert rows_of_spark(purchases.retail_loyalty_stream(spark, source)) == expected
+
+
+def slow_sessions(hits, gap):
+    """Closed sessions, one hit after another."""
+    clock, opened, closed = None, [], []
+    for _, address, time in sorted(hits):
+        clock = time if clock is None else max(clock, time)
+        near = [s for s in opened if s[0] == address and s[1] - gap <= time <= s[2] + gap]
+        merged = (address, min([time, *(s[1] for s in near)]), max([time, *(s[2] for s in near)]), 1 + sum(s[3] for s in near))
+        if merged[2] + gap > clock:
+            opened = [s for s in opened if s not in near] + [merged]
+        closed += [s for s in opened if s[2] + gap <= clock]
+        opened = [s for s in opened if s[2] + gap > clock]
+    return sorted(closed)
+
+
+def slow_sliding(hits, size, grace):
+    """Closed sliding windows, each hit compared with each window."""
+    clock, timed = 0, []
+    for _, page, time in sorted(hits):
+        clock = max(clock, time)
+        timed.append((page, time, clock))
+    ends = {(p, e) for p, t, st in timed for e in (t, t + size + 1) if st < e + grace <= clock}
+    counted = [(p, e - size, e, sum(q == p and e - size <= t <= e and st < e + grace for q, t, st in timed)) for p, e in ends]
+    return sorted(w for w in counted if w[3])
+
+
+def test_traffic_windows_follow_hits_one_by_one(spark):
+    """Made-up hits with many ties and late arrivals."""
+    rng = random.Random(11)
+    start, hits = 1_780_000_000_000, []
+    for seq in range(1500):
+        late = rng.choice([0, 0, 0, 0, 20, 59, 60, 61, 90, 130])
+        hits.append((seq, rng.choice("aaab"), start + (seq // 3 * 7 - late) * 1000 + rng.choice([0, 0, 1])))
+    root, folder = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for i in range(0, 1500, 500):
+        rows = [(s, datetime.fromtimestamp(t / 1000, timezone.utc), a, a) for s, a, t in hits[max(0, i - 20):i + 500]]
+        spark.createDataFrame(rows, LOG_DDL["web_hits"]).coalesce(1).write.mode("append").parquet(f"{root}/web_hits.parquet")
+        time.sleep(0.05)
+    run(spark, traffic.TRAFFIC, root, folder)
+    outputs, _ = arrivals.current(spark, traffic.TRAFFIC, folder)
+    found = outputs["windows"].select("kind", "item", F.unix_millis("window_start"), F.unix_millis("window_end"), "hits").collect()
+
+    def of(kind):
+        return sorted(tuple(r)[1:] for r in found if r[0] == kind)
+
+    assert of("session") == slow_sessions(hits, 60_000)
+    assert of("sliding") == slow_sliding(hits, 60_000, 10_000)
+    hopping = outputs["windows"].where("kind = 'hopping'").drop("kind")
+    assert rows_of_spark(hopping) == rows_of_sql(duck_folder(root), PAGE_HOPPING_COUNTS_SQL)
+
+
+def duck_folder(root: str):
+    """A DuckDB connection with the logs written as folders of files as views."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in os.listdir(root):
+        con.execute(f"CREATE VIEW {name.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{root}/{name}/*.parquet')")
+    return con
