@@ -65,7 +65,7 @@ def monitor(rows: DataFrame, state: Tables, after: int) -> tuple[Tables, Tables]
     patients, rooms = table_changes(rows, state)
     left = {"open": counts.where(F.col("closed_by").isNull()).select("patient_id", "window_start", "heart_beats"), "clock": clock,
             "patients": live_rows(patients), "rooms": live_rows(rooms)}
-    return {"alerts": alerts(closed, patients, rooms), "minutes": closed.drop("closed_by")}, left
+    return {"alerts": alerts(closed, patients, rooms), "minutes": closed.drop("added", "closed_by")}, left
 
 
 MONITOR = ArrivalJob(LOGS, {"open": OPEN_DDL, "clock": "ts timestamp", "patients": PATIENT_DDL, "rooms": ROOM_DDL}, monitor)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import first_field
 from keyflow.operators.changelog import latest_per_key
-from keyflow.operators.joins import as_of
+from keyflow.operators.joins import as_of, checked_broadcast
 from keyflow.plans.users import ENRICH_SEPARATOR, JOIN_BOUND_MS, PAIR_SEPARATOR, joined_table_changes
 from keyflow.streaming.arrivals import ArrivalJob, Tables, replay
 from keyflow.streaming.windows import carried_stream_time, reached_ms
@@ -19,6 +19,11 @@ EVENT_DDL = "side int, seq long, ts timestamp, user_id string, value string"
 TABLE_DDL = "key string, seq long, value string"
 
 
+def live_values(changes: DataFrame) -> DataFrame:
+    """The latest row of each key that has a value."""
+    return latest_per_key(changes).where(F.col("value").isNotNull())
+
+
 # -- interval join ---------------------------------------------------------------------
 
 def earlier_partners(new: DataFrame, known: DataFrame) -> DataFrame:
@@ -81,12 +86,31 @@ def enrich_events(rows: DataFrame, state: Tables, after: int) -> tuple[Tables, T
     enriched = found.select(
         "info_seq", "key", F.when(F.col("match.value").isNotNull(), F.col("match.version")).alias("address_seq"),
         F.concat("info_value", F.lit(ENRICH_SEPARATOR), F.coalesce("match.value", F.lit("null"))).alias("joined"))
-    return {"enriched": enriched}, {"addresses": latest_per_key(addresses).where(F.col("value").isNotNull())}
+    return {"enriched": enriched}, {"addresses": live_values(addresses)}
 
 
 ENRICHMENT = ArrivalJob(LOGS, {"addresses": TABLE_DDL}, enrich_events)
 
 
+# -- lookup in a replicated table ------------------------------------------------------------
+
+def look_up(rows: DataFrame, state: Tables, after: int) -> tuple[Tables, Tables]:
+    """Info events with the address in the table as loaded so far, whichever came first.
+
+    State: the address table, which each batch brings up to date by the new changes alone.
+    """
+    keyed = rows.where(F.col("key").isNotNull())
+    addresses = live_values(state["addresses"].unionByName(keyed.where(F.col("log") == "user_address").select("key", "seq", "value")))
+    info = (keyed.where((F.col("log") == "user_info") & F.col("value").isNotNull())
+            .select(F.col("seq").alias("info_seq"), "key", F.col("value").alias("info_value")))
+    found = info.join(checked_broadcast(addresses.drop("seq")), "key").select(
+        "info_seq", "key", F.concat("info_value", F.lit(ENRICH_SEPARATOR), "value").alias("joined"))
+    return {"joined": found}, {"addresses": addresses}
+
+
+LOOKUP = ArrivalJob(LOGS, {"addresses": TABLE_DDL}, look_up, in_step=False)
+
+
 # -- table join ----------------------------------------------------------------------------
 
 def join_tables(rows: DataFrame, state: Tables, after: int) -> tuple[Tables, Tables]:
@@ -95,7 +119,7 @@ def join_tables(rows: DataFrame, state: Tables, after: int) -> tuple[Tables, Tab
     tables = {name: state[name].unionByName(keyed.where(F.col("side") == side).select("key", "seq", "value"))
               for side, name in enumerate(LOGS)}
     changes = joined_table_changes(*tables.values()).where(F.col("seq") > after)
-    return {"changes": changes}, {name: latest_per_key(df).where(F.col("value").isNotNull()) for name, df in tables.items()}
+    return {"changes": changes}, {name: live_values(df) for name, df in tables.items()}
 
 
 TABLE_JOIN = ArrivalJob(LOGS, {name: TABLE_DDL for name in LOGS}, join_tables)

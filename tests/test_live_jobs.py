@@ -14,10 +14,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from keyflow.plans.health import HEARTBEAT_WINDOW_STATE_SQL, PATIENT_ROOM_JOIN_SQL, patient_room_changelog
-from keyflow.plans.traffic import LATE_HIT_AUDIT_SQL, PAGE_HOPPING_COUNTS_SQL
-from keyflow.plans.users import USER_TABLE_JOIN_CHANGES_SQL
+from keyflow.plans.retail import retail_fanout
+from keyflow.plans.traffic import ATTACK_ALERTS_EARLY_SQL, ATTACK_ALERTS_FINAL_SQL, LATE_HIT_AUDIT_SQL, PAGE_HOPPING_COUNTS_SQL
+from keyflow.plans.users import USER_ADDRESS_GLOBAL_JOIN_SQL, USER_TABLE_JOIN_CHANGES_SQL
 from keyflow.sources.logs import LOG_DDL, read_log
-from keyflow.streaming import arrivals, patients, purchases, traffic, users
+from keyflow.streaming import archive, arrivals, patients, purchases, traffic, users
 from tests.compare import duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_root
 
@@ -156,3 +157,33 @@ def duck_folder(root: str):
     for name in os.listdir(root):
         con.execute(f"CREATE VIEW {name.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{root}/{name}/*.parquet')")
     return con
+
+
+@pytest.mark.parametrize("tables, files", [("sf0.01", 1), ("sf0.01", 3)])
+def test_attack_alerts_count_on_time_hits_only(spark, tables, files):
+    source, root, folder = os.path.join(data_root(), tables), tempfile.mkdtemp(), tempfile.mkdtemp()
+    land(spark, root, traffic.ATTACKS, source, {"web_hits": files})
+    run(spark, traffic.ATTACKS, root, folder)
+    outputs, _ = arrivals.current(spark, traffic.ATTACKS, folder)
+    final = rows_of_spark(outputs["final"])
+    assert final and final == rows_of_sql(duck(source), ATTACK_ALERTS_FINAL_SQL)
+    last = outputs["early"].groupBy("remote_address", "window_start", "window_end").agg(F.max("hits").alias("hits"))
+    assert rows_of_spark(last) == rows_of_sql(duck(source), ATTACK_ALERTS_EARLY_SQL)
+
+
+def test_lookup_table_follows_its_changes(spark):
+    source, root, folder = os.path.join(data_root(), "odd"), tempfile.mkdtemp(), tempfile.mkdtemp()
+    land(spark, root, users.LOOKUP, source, {"user_info": 3, "user_address": 1})
+    run(spark, users.LOOKUP, root, folder)
+    expected = rows_of_sql(duck(source), USER_ADDRESS_GLOBAL_JOIN_SQL)
+    assert rows_of_spark(arrivals.current(spark, users.LOOKUP, folder)[0]["joined"]) == expected
+
+
+def test_archive_holds_each_record_once_with_masked_cards(spark):
+    source, root, folder = os.path.join(data_root(), "odd"), tempfile.mkdtemp(), tempfile.mkdtemp()
+    land(spark, root, archive.ARCHIVE, source, {name: 1 + (name in ("web_hits", "purchase_log")) for name in archive.ARCHIVE.logs})
+    run(spark, archive.ARCHIVE, root, folder)
+    outputs, state = arrivals.current(spark, archive.ARCHIVE, folder)
+    assert rows_of_spark(state["contents"]) == rows_of_sql(duck(source), archive.LOG_ARCHIVE_STREAM_SQL)
+    assert rows_of_spark(archive.archived(outputs, "shot_log")) == rows_of_spark(read_log(spark, source, "shot_log").distinct())
+    assert rows_of_spark(archive.archived(outputs, "purchase_log")) == rows_of_spark(retail_fanout(spark, source))

@@ -114,23 +114,6 @@ def test_ordered_folds_stream_equals_batch(spark, name, make, batch, cols):
     assert rows(got, cols) == rows(want, cols)
 
 
-# Hits made up for the test: in arrival order, minutes and seconds of event time.
-ON_TIME_HITS = [(0, s) for s in range(6)] + [(0, s) for s in range(50, 44, -1)]
-
-
-@pytest.mark.parametrize("mode", ["append", "update"])
-def test_alerts_count_hits_that_arrive_behind_others_of_their_minute(spark, mode):
-    folder = tempfile.mkdtemp(prefix="keyflow-hits-")
-    for i, (minute, second) in enumerate([*ON_TIME_HITS, (2, 0), (4, 0)]):
-        (spark.range(1).select(F.lit(i).cast("long").alias("seq"), F.lit(1780272000 + 60 * minute + second).cast("timestamp").alias("ts"),
-                               F.lit("/").alias("page"), F.lit("a").alias("remote_address"))
-         .coalesce(1).write.mode("append").parquet(folder))
-        time.sleep(0.02)
-    hits = jobs.stream_log(spark, folder, "web_hits", 1, watermark="0 seconds")
-    sink, _ = run_to_end(jobs.address_alerts(hits), f"alerts_{mode}", mode)
-    assert spark.read.parquet(sink).agg(F.max("hits")).first()[0] == len(ON_TIME_HITS)
-
-
 def test_streams_keep_records_however_late_they_come(spark):
     source = read_log(spark, f"{data_root()}/sf0.01", "purchase_log")
     folder = tempfile.mkdtemp(prefix="keyflow-late-")
@@ -163,29 +146,6 @@ def test_department_headcount_stream_keeps_emptied_departments(spark):
     assert rows(last, ["department", "headcount", "t"]) == rows(want, ["department", "headcount", "total_salary"])
 
 
-def test_heartbeat_alert_stream_emits_each_alert_once(spark):
-    from keyflow.plans import health
-    beats = replay_folder(spark, "heartbeats")
-    patients = tempfile.mkdtemp(prefix="keyflow-patients-")
-    rooms = tempfile.mkdtemp(prefix="keyflow-rooms-")
-    read_log(spark, f"{data_root()}/odd", "patient_changes").write.mode("overwrite").parquet(patients)
-    read_log(spark, f"{data_root()}/odd", "room_changes").write.mode("overwrite").parquet(rooms)
-    out = tempfile.mkdtemp(prefix="keyflow-alerts-")
-    counts = jobs.heartbeat_counts(jobs.stream_log(spark, beats, "heartbeats", 1, watermark="1 second"))
-    query = (counts.writeStream.outputMode("append")
-             .option("checkpointLocation", tempfile.mkdtemp(prefix="keyflow-ckpt-beats-"))
-             .foreachBatch(jobs.heartbeat_alert_writer(patients, rooms, out)).trigger(availableNow=True).start())
-    query.awaitTermination(300)
-    got = spark.read.parquet(out).drop("batch")
-    assert got.count() == got.select("patient_id", "window_start").distinct().count()
-    batch_alerts = health.heartbeat_alerts(spark, f"{data_root()}/odd")
-    # The stream counts by the per-batch watermark, which drops fewer late beats
-    # than the per-record stream time; alerts agree on every window both report.
-    both = got.join(batch_alerts, ["patient_id", "window_start"])
-    assert both.count() > 0
-    assert both.where(got["patient_name"] != batch_alerts["patient_name"]).count() == 0
-
-
 def test_user_table_stream_ends_equal_to_batch(spark):
     folder = replay_folder(spark, "user_info")
     stream = jobs.stream_log(spark, folder, "user_info", 1)
@@ -198,18 +158,6 @@ def test_user_table_stream_ends_equal_to_batch(spark):
         rows(want, ["user_id", "value", "seq"])
 
 
-def test_window_state_holds_open_and_closed_counts(spark):
-    folder = replay_folder(spark, "heartbeats")
-    ckpt = tempfile.mkdtemp(prefix="keyflow-ckpt-window-")
-    counts = jobs.heartbeat_counts(jobs.stream_log(spark, folder, "heartbeats", 1, watermark="1 second"))
-    sink, _ = run_to_end(counts, "window_state", "append", checkpoint=ckpt)
-    open_windows = jobs.window_state(spark, ckpt, "patient_id", "heart_beats")
-    emitted = spark.read.parquet(sink)
-    every = open_windows.unionByName(emitted.select(*open_windows.columns))
-    assert open_windows.count() > 0
-    assert every.select("patient_id", "window_start").distinct().count() == every.count()
-
-
 def test_stateful_job_resumes_from_its_checkpoint(spark):
     folder = replay_folder(spark, "shot_log", last=2)
     sink, ckpt = run_to_end(jobs.game_scoreboard(jobs.stream_log(spark, folder, "shot_log", 1)), "games_first")
@@ -240,17 +188,3 @@ def test_topic_records_decode_to_the_log_layout(spark):
     assert got == [("e7", False, "7", "Ann", 40), ("e8", True, None, None, None), ("e7", True, None, None, None)]
     back = to_topic_records(log, F.col("key"), F.col("name"))
     assert back.columns == ["key", "value"]
-
-
-def test_lookup_join_stream_uses_the_current_address_table(spark):
-    info = replay_folder(spark, "user_info")
-    addresses = tempfile.mkdtemp(prefix="keyflow-addresses-")
-    read_log(spark, f"{data_root()}/odd", "user_address").write.mode("overwrite").parquet(addresses)
-    out = tempfile.mkdtemp(prefix="keyflow-lookup-")
-    query = (jobs.stream_log(spark, info, "user_info", 1).writeStream
-             .option("checkpointLocation", tempfile.mkdtemp(prefix="keyflow-ckpt-lookup-"))
-             .foreachBatch(jobs.address_lookup_writer(addresses, out)).trigger(availableNow=True).start())
-    query.awaitTermination(300)
-    got = spark.read.parquet(out).drop("batch")
-    want = users.user_address_global_join(spark, f"{data_root()}/odd")
-    assert rows(got, ["info_seq", "key", "joined"]) == rows(want, ["info_seq", "key", "joined"])
