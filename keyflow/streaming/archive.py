@@ -9,14 +9,15 @@ from keyflow.plans.retail import mask
 from keyflow.sources.logs import LOG_DDL
 from keyflow.streaming.arrivals import ArrivalJob, Tables, replay
 
+DAY_MS = 86_400_000
 CONTENTS_DDL = "log string, day date, records long, first_seq long, last_seq long"
 
 
 def archive(rows: DataFrame, state: Tables, after: int) -> tuple[Tables, Tables]:
-    """All records by log and day of event time, cards masked.  State: what the archive holds."""
+    """All records by log and UTC day of event time, cards masked.  State: what the archive holds."""
     is_purchase = F.col("log") == "purchase_log"
     kept = (mask(rows).withColumn("credit_card_number", F.when(is_purchase, F.col("credit_card_number")))
-            .withColumn("day", F.to_date("ts")).drop("side"))
+            .withColumn("day", F.date_from_unix_date(F.floor(F.unix_millis("ts") / DAY_MS).cast("int"))).drop("side"))
     new = kept.select("log", "day", F.lit(1).cast("long").alias("records"), F.col("seq").alias("first_seq"), F.col("seq").alias("last_seq"))
     contents = (state["contents"].unionByName(new).groupBy("log", "day")
                 .agg(F.sum("records").alias("records"), F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq")))
