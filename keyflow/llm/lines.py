@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import components
+from keyflow.llm.tokens import by_bytes
 from keyflow.operators.joins import checked_broadcast
 from keyflow.session import ensure_checkpoint_dir
 
@@ -31,8 +32,8 @@ from keyflow.session import ensure_checkpoint_dir
 SHINGLE_CHARS = 4
 SIMILARITY = 0.8
 # Bands of a signature and values in each: lines at the similarity bound meet in
-# some band with a chance of 1 - (1 - 0.8**4)**13, over 99.8 %.
-BANDS, ROWS = 13, 4
+# some band with a chance of 1 - (1 - 0.8**5)**10, over 98 %, and slightly closer ones almost always.
+BANDS, ROWS = 10, 5
 # Members of a band's bucket that all others in it are compared with first.
 ANCHORS = 4
 # Lines of a bucket that one task compares with as many others afterwards.
@@ -41,6 +42,8 @@ BLOCK = 4096
 RECENT = 1 << 18
 # Bits of the bitmaps that rule out unlike lines of a bucket, and pairs of them compared at a time.
 WIDTH, PAIRS = 512, 1 << 16
+# Bytes of lines whose bitmaps are made at a time.
+BITMAP_BYTES = 1 << 18
 # Characters hashed at a time.
 CHUNK = 1 << 19
 
@@ -170,9 +173,9 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_bitmap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bits = _batch(bitmaps(batch.column("content").to_pylist(), WIDTH), _BITMAP)
-        yield pa.RecordBatch.from_arrays([batch.column("line"), *bits.columns], ["line", *bits.schema.names])
+    for part in chain.from_iterable(by_bytes(batch, "content", BITMAP_BYTES) for batch in batches):
+        bits = _batch(bitmaps(part.column("content").to_pylist(), WIDTH), _BITMAP)
+        yield pa.RecordBatch.from_arrays([part.column("line"), *bits.columns], ["line", *bits.schema.names])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,7 +249,7 @@ def _between_components(least: float):
 
 def _verify(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(by_bytes(whole, "text_a", BITMAP_BYTES) for whole in batches):
             one, two = (batch.column(c).to_pylist() for c in ("text_a", "text_b"))
             # Bitmaps of more bits than the buckets hold rule out most pairs that aren't alike.
             number = {line: i for i, line in enumerate({*one, *two})}

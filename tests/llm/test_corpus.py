@@ -150,6 +150,21 @@ def test_similar_lines_are_tied_like_by_brute_force(spark, monkeypatch):
     assert max(map(len, want)) > lines.ANCHORS + 1
 
 
+def test_lines_at_the_similarity_bound_share_a_band():
+    rng = random.Random(13)
+    pairs = []
+    while len(pairs) < 2000:
+        line = prose(rng, rng.randrange(6, 40))
+        words = line.split()
+        for _ in range(rng.randrange(1, 4)):
+            words[rng.randrange(len(words))] = f"n{rng.randrange(99)}"
+        other = " ".join(words)
+        if lines.alike(line, other, 0.8) and not lines.alike(line, other, 0.85):
+            pairs.append((line, other))
+    one, two = (lines.band_keys(list(side)) for side in zip(*pairs))
+    assert (one == two).any(axis=1).mean() > 0.985
+
+
 def test_bitmaps_never_rule_out_a_similar_pair():
     rng = random.Random(12)
     base = [prose(rng, rng.randrange(2, 40)) for _ in range(40)]
