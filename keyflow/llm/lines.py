@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from keyflow.llm.components import components
 from keyflow.llm.tokens import by_bytes
 from keyflow.operators.joins import checked_broadcast
-from keyflow.session import ensure_checkpoint_dir
+from keyflow.session import ensure_checkpoint_dir, free_finished_shuffles
 
 # Characters of a shingle; a shorter line is one shingle.  One changed character alters this many shingles, so with
 # long ones a short line with a changed word falls below the similarity bound.
@@ -298,13 +298,16 @@ def line_components(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     shared = (docs.select("text").mapInArrow(_bands, _BUCKETS)
               .repartition("band").sortWithinPartitions("band", "line")
               .mapInArrow(_shared, _BUCKETS).checkpoint())
+    free_finished_shuffles(docs.sparkSession)
     every = _occurrences(docs).select("line", "content")
     bits = (every.join(checked_broadcast(shared.select("line").distinct()), "line", "left_semi")
             .mapInArrow(_with_bitmap, f"line long, {_BITMAP}").dropDuplicates(["line"]).checkpoint())
+    free_finished_shuffles(docs.sparkSession)
 
     def verified(pairs: DataFrame) -> DataFrame:
         # Only the texts of lines that may be alike are moved.
         pairs = pairs.distinct().checkpoint()
+        free_finished_shuffles(docs.sparkSession)
         paired = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
         texts = every.join(checked_broadcast(paired), "line", "left_semi").dropDuplicates(["line"])
         return (pairs.join(texts.select(F.col("line").alias("a"), F.col("content").alias("text_a")), "a")
@@ -333,6 +336,7 @@ def dedup_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     lines = _occurrences(docs).drop("content").join(
         checked_broadcast(roots), F.col("line") == F.col("node"), "left").select(
         "doc_id", "body", "place", F.coalesce("root", "line").alias("root")).checkpoint()
+    free_finished_shuffles(docs.sparkSession)
     here = F.struct("doc_id", "place", "body")
     repeated = (lines.groupBy("root").agg(F.min(here).alias("first"), F.max(here).alias("last"))
                 .where("first != last").select("root", "first"))
