@@ -58,13 +58,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root + "/lineage")
     return root
-
-
-def free_finished_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps now.
-
-    It does so once their plans are garbage on the driver, which by default it
-    only looks for every half hour.  Jobs of many steps call this after each
-    checkpoint, so that the disk holds one step's files and not all of them.
-    """
-    spark.sparkContext._jvm.System.gc()
