@@ -8,6 +8,9 @@ kept, so every sketch has about the same size.  A document is searched with all
 its hashes below the highest limit, so an item inside it shares its whole sketch
 however long the document is.  Documents and items that share a value are
 candidates, and count only if enough of the item's shingles are in the document.
+
+An item with fewer words than a shingle is one shingle of its own length, and is
+looked for among the documents' shingles of that length.
 """
 
 from __future__ import annotations
@@ -26,16 +29,20 @@ CONTAINMENT = 0.8
 SKETCH = 24
 
 
-def with_shingles(rows: DataFrame, text: str, keep: list[str]) -> DataFrame:
-    """Columns ``keep`` and the hashes of the word shingles of ``text``, in order, as ``shingles``.
+def words_of(text: str) -> Column:
+    """Runs of letters and digits of column ``text`` in lower case; none for a null."""
+    return F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def with_shingles(rows: DataFrame, text: str, keep: list[str], size: int = SHINGLE_WORDS) -> DataFrame:
+    """Columns ``keep`` and the hashes of the shingles of ``size`` words of ``text``, in order, as ``shingles``.
 
     Words are runs of letters and digits, in lower case.  A text with fewer
     words than a shingle has one; a text without words (empty, null) has none.
     """
-    words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    at = F.sequence(F.lit(0), F.greatest(F.size("_words") - SHINGLE_WORDS, F.lit(0)))
-    hashes = F.transform(at, lambda i: F.xxhash64(*[F.get(F.col("_words"), i + k) for k in range(SHINGLE_WORDS)]))
-    return (rows.select(*keep, words.alias("_words"))
+    at = F.sequence(F.lit(0), F.greatest(F.size("_words") - size, F.lit(0)))
+    hashes = F.transform(at, lambda i: F.xxhash64(*[F.get(F.col("_words"), i + k) for k in range(size)]))
+    return (rows.select(*keep, words_of(text).alias("_words"))
             .select(*keep, F.when(F.size("_words") > 0, hashes).otherwise(F.array().cast("array<long>")).alias("shingles")))
 
 
@@ -50,12 +57,26 @@ def _sketch(item: Column) -> Column:
     return F.filter(item, lambda h: (h.cast("double") < limit) | (h == F.array_min(item)))
 
 
+def _short_items(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """(doc_id, item_id, containment) for items of two words up to less than a shingle; None if there are none."""
+    counted = items.where("item_id is not null").select("item_id", "text", F.size(words_of("text")).alias("_n"))
+    lengths = counted.where(F.col("_n").between(2, SHINGLE_WORDS - 1)).select("_n").distinct().collect()
+    found = None
+    for length in sorted(r["_n"] for r in lengths):  # at most SHINGLE_WORDS - 2 of them
+        wanted = with_shingles(counted.where(F.col("_n") == length), "text", ["item_id"], length).select(
+            "item_id", F.explode("shingles").alias("value"))
+        held = (with_shingles(docs, "text", ["doc_id"], length).select("doc_id", F.explode("shingles").alias("value"))
+                .join(checked_broadcast(wanted), "value").select("doc_id", "item_id", F.lit(1.0).alias("containment")))
+        found = held if found is None else found.unionByName(held)
+    return found
+
+
 def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """(doc_id, item_id, containment) for each item that a document holds at least that share of.
 
     Containment is the share of the item's distinct shingles that the whole
-    document has; an item with fewer words than a shingle is only found in a
-    document of just these words.  Rows without an id or without words give no result; repeated
+    document has; an item of two to four words must occur as it stands, and a
+    single word must be the whole document.  Rows without an id or without words give no result; repeated
     rows count once.  Items and candidates are replicated only if their measured
     size allows it.
     """
@@ -72,8 +93,10 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     found = (with_shingles(known.join(checked_broadcast(wanted), "doc_id"), "text", ["doc_id", "items"])
              .select("doc_id", "shingles", F.explode("items").alias("item_id"))
              .join(checked_broadcast(sets), "item_id"))
-    return (found.select("doc_id", "item_id", (F.size(F.array_intersect("item", "shingles")) / F.size("item")).alias("containment"))
-            .where(F.col("containment") >= containment).distinct())
+    found = (found.select("doc_id", "item_id", (F.size(F.array_intersect("item", "shingles")) / F.size("item")).alias("containment"))
+             .where(F.col("containment") >= containment))
+    short = _short_items(known, items)
+    return (found.unionByName(short) if short is not None else found).distinct()
 
 
 def decontaminate(docs: DataFrame, items: DataFrame) -> DataFrame:

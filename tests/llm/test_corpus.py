@@ -174,14 +174,21 @@ def test_bitmaps_never_rule_out_a_similar_pair():
         assert lines.may_be_alike(rows[:, [i]], rows[:, [j]], 0.8)[0] or not lines.alike(a, b, 0.8)
 
 
+def test_short_benchmark_items_are_found_inside_long_documents(spark):
+    rng = random.Random(14)
+    items = ["Only four words here", "two words", "single", "", None]
+    docs = [f"{prose(rng, 3000)}. ONLY four, words here! {prose(rng, 50)}", "a single text of two\nwords", "only four words", "Single.", *ODD]
+    found = decontamination.contained_items(documents(spark, docs), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 0, 1.0), (1, 1, 1.0), (3, 2, 1.0)]
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark):
     rng = random.Random(7)
     items = [prose(rng, n) for n in (3, 9, 30, 70, 150)]
     docs = [prose(rng, 4000) + " " + items[i % 5].upper() + ". " + prose(rng, 10) for i in range(10)] + [prose(rng, 50), *ODD]
     table = spark.createDataFrame([*enumerate(items), (9, None), (None, "x")], "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]) for r in decontamination.contained_items(documents(spark, docs), table).collect()}
-    # The first item is shorter than a shingle, so only a document of just its words would hold it.
-    assert got == {(i, i % 5) for i in range(10) if i % 5}
+    assert got == {(i, i % 5) for i in range(10)}
     assert decontamination.decontaminate(documents(spark, docs), table).count() == len(docs) + 1 - 8
     assert decontamination.contained_items(documents(spark, docs), table.where("false")).count() == 0
 
