@@ -65,7 +65,9 @@ def _short_items(docs: DataFrame, items: DataFrame) -> DataFrame | None:
     for length in sorted(r["_n"] for r in lengths):  # at most SHINGLE_WORDS - 2 of them
         wanted = with_shingles(counted.where(F.col("_n") == length), "text", ["item_id"], length).select(
             "item_id", F.explode("shingles").alias("value"))
-        held = (with_shingles(docs, "text", ["doc_id"], length).select("doc_id", F.explode("shingles").alias("value"))
+        highest = wanted.agg(F.max("value")).first()[0]
+        values = F.filter("shingles", lambda h: h <= F.lit(highest).cast("long"))
+        held = (with_shingles(docs, "text", ["doc_id"], length).select("doc_id", F.explode(values).alias("value"))
                 .join(checked_broadcast(wanted), "value").select("doc_id", "item_id", F.lit(1.0).alias("containment")))
         found = held if found is None else found.unionByName(held)
     return found

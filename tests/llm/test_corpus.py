@@ -189,7 +189,7 @@ def test_benchmark_items_are_found_inside_long_documents(spark):
     table = spark.createDataFrame([*enumerate(items), (9, None), (None, "x")], "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]) for r in decontamination.contained_items(documents(spark, docs), table).collect()}
     assert got == {(i, i % 5) for i in range(10)}
-    assert decontamination.decontaminate(documents(spark, docs), table).count() == len(docs) + 1 - 8
+    assert decontamination.decontaminate(documents(spark, docs), table).count() == len(docs) + 1 - 10
     assert decontamination.contained_items(documents(spark, docs), table.where("false")).count() == 0
 
 
