@@ -18,7 +18,7 @@ from keyflow.plans.retail import retail_fanout
 from keyflow.plans.traffic import ATTACK_ALERTS_EARLY_SQL, ATTACK_ALERTS_FINAL_SQL, LATE_HIT_AUDIT_SQL, PAGE_HOPPING_COUNTS_SQL
 from keyflow.plans.users import USER_ADDRESS_GLOBAL_JOIN_SQL, USER_TABLE_JOIN_CHANGES_SQL
 from keyflow.sources.logs import LOG_DDL, read_log
-from keyflow.streaming import archive, arrivals, patients, purchases, traffic, users
+from keyflow.streaming import archive, arrivals, patients, purchases, silence, traffic, users
 from tests.compare import duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_root
 
@@ -27,6 +27,7 @@ JOBS = {
     "enrichment": (users.ENRICHMENT, "enriched", users.USER_ADDRESS_ENRICH_STREAM_SQL),
     "table join": (users.TABLE_JOIN, "changes", USER_TABLE_JOIN_CHANGES_SQL),
     "heartbeat alerts": (patients.MONITOR, "alerts", patients.HEARTBEAT_ALERTS_STREAM_SQL),
+    "silent monitors": (silence.WATCH, "alerts", silence.MONITOR_SILENCE_ALERTS_SQL),
     "late hits": (traffic.TRAFFIC, "late", LATE_HIT_AUDIT_SQL),
 }
 
@@ -171,6 +172,41 @@ def test_attack_alerts_count_on_time_hits_only(spark, tables, files):
     assert rows_of_spark(last) == rows_of_sql(duck(source), ATTACK_ALERTS_EARLY_SQL)
 
 
+def slow_silences(beats):
+    """Silences, each patient looked at after each beat."""
+    clock, last, silent, found = 0, {}, set(), []
+    for seq, patient, time in sorted(beats):
+        clock, last[patient] = max(clock, time), max(time, last.get(patient, time))
+        now = {p for p, t in last.items() if clock - t >= 60_000}
+        found += [(seq, p, "silent", last[p]) for p in now - silent] + [(seq, p, "resumed", last[p]) for p in silent - now]
+        silent = now
+    return sorted(found)
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_silences_follow_beats_one_by_one(spark, files):
+    """Made-up beats of few patients with pauses, ties and late arrivals."""
+    rng = random.Random(5)
+    start, beats = 1_780_000_000_000, []
+    for seq in range(900):
+        patient = rng.choice("aaaaabbc") if seq % 150 < 100 else "d" if seq % 7 else rng.choice("ae")
+        beats.append((seq, patient, start + (seq // 2 * 6 - rng.choice([0, 0, 0, 6, 54, 60, 66, 200])) * 1000))
+    root, folder = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for i in range(0, 900, 900 // files):
+        rows = [(s, datetime.fromtimestamp(t / 1000, timezone.utc), p) for s, p, t in beats[max(0, i - 20):i + 900 // files]]
+        spark.createDataFrame(rows, LOG_DDL["heartbeats"]).coalesce(1).write.mode("append").parquet(f"{root}/heartbeats.parquet")
+        time.sleep(0.05)
+    for name in ("patient_changes", "room_changes"):  # nothing but a null key, later than all beats
+        row = spark.createDataFrame([(1000, True)], "seq long, deleted boolean")
+        columns = [F.col(f.name) if f.name in row.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                   for f in spark.createDataFrame([], LOG_DDL[name]).schema]
+        row.select(*columns).coalesce(1).write.parquet(f"{root}/{name}.parquet")
+    run(spark, silence.WATCH, root, folder)
+    alerts = arrivals.current(spark, silence.WATCH, folder)[0]["alerts"]
+    got = sorted(tuple(r) for r in alerts.select("seq", "patient_id", "event", F.unix_millis("last_beat")).collect())
+    assert got and got == slow_silences(beats)
+
+
 def test_lookup_table_follows_its_changes(spark):
     source, root, folder = os.path.join(data_root(), "odd"), tempfile.mkdtemp(), tempfile.mkdtemp()
     land(spark, root, users.LOOKUP, source, {"user_info": 3, "user_address": 1})
