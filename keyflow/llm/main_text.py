@@ -19,25 +19,36 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# Attributes of a tag up to its end; only after "=" does a quote hold a ">".  Like browsers do, a tag that is never closed
+# takes the rest of the page, so every character is looked at once however broken the markup is.
+_ATTRIBUTES = r"""(?:=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*+"""
 # Comments, elements whose content isn't text, tags, declarations; what lies between is text.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|title|svg|math|iframe|object|canvas)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
+    r"|<(script|style|noscript|template|textarea|select|title|svg|annotation|iframe|object|canvas)(?=[\s/>])"
+    + _ATTRIBUTES + r"(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)(" + _ATTRIBUTES + r")(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 
 # Elements that don't end a block, and those that have no content.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter q "
-                   "ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
+                   "ruby rp rt s samp small span strike strong sub sup time tt u var wbr "
+                   "math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
+                   "munderover semantics".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end an open one of the same kind.
 SAME = frozenset("p li dt dd option tr td th".split())
 
 # Classifier weights for an element around a block, by its name ...
 ELEMENT_COST = {"nav": -9.0, "footer": -9.0, "aside": -9.0, "header": -6.0, "form": -9.0, "button": -9.0, "menu": -9.0,
-                "dialog": -9.0, "head": -9.0, "address": -2.0, "article": 5.0, "main": 3.0}
+                "dialog": -9.0, "head": -9.0, "address": -2.0, "article": 5.0, "main": 3.0, "p": 1.0, "blockquote": 1.0, "pre": 1.0}
+# An element with this share of a page's text or more is the page's frame: a form or a class there says nothing about blocks.
+FRAME_SHARE = 0.9
+# Elements nested deeper than this count as part of the one around them, as in browsers.
+DEPTH = 512
+BOILERPLATE_ELEMENTS = frozenset("nav footer aside header button menu dialog head".split())
 # ... and by words of its class, id or role.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr "
@@ -48,7 +59,7 @@ BOILERPLATE_NAMES = frozenset(
 CONTENT_NAMES = frozenset("article content main post entry story body text".split())
 BOILERPLATE_COST, CONTENT_COST = -8.0, 2.0
 # Cost of separating neighbours in the same element, and the factor for each step between them in the tree.
-SMOOTHNESS, FADE = 1.0, 0.6
+SMOOTHNESS, FADE = 2.0, 0.6
 
 
 @dataclass
@@ -65,7 +76,6 @@ class Block:
 class _Open:
     name: str
     number: int
-    prior: float
     best: float
 
 
@@ -84,7 +94,10 @@ def blocks(page: str | None) -> list[Block]:
     """Blocks of a page in order, with character references decoded and white space made one space."""
     page = page or ""
     found: list[Block] = []
-    stack = [_Open("", 0, 0.0, 0.0)]
+    stack = [_Open("", 0, 0.0)]
+    costs: dict[int, tuple[float, bool]] = {}  # of elements that speak for boilerplate, and whether they may be a frame
+    held: dict[int, int] = {}  # characters of text in those elements
+    around: list[list[int]] = []  # such elements around each block
     parts: list[str] = []
     links, in_link, number, at = 0, 0, 0, 0
 
@@ -94,7 +107,10 @@ def blocks(page: str | None) -> list[Block]:
         if text:
             top = stack[-1]
             path = tuple(o.number for o in stack if o.name not in INLINE)
-            found.append(Block(text, links / max(1, sum(map(len, parts))), path, top.prior + top.best))
+            found.append(Block(text, links / max(1, sum(map(len, parts))), path, top.best))
+            around.append([o.number for o in stack if o.number in costs])
+            for element in around[-1]:
+                held[element] = held.get(element, 0) + len(text)
         parts.clear()
         links = 0
 
@@ -133,11 +149,19 @@ def blocks(page: str | None) -> list[Block]:
                     if stack[depth].name not in INLINE:
                         break
             number += 1
-            prior, top = _element_prior(name, m[4]), stack[-1]
-            # Boilerplate around or inside content adds up; content cues count once.
-            stack.append(_Open(name, number, top.prior + min(prior, 0.0), max(top.best, prior, 0.0)))
+            prior = _element_prior(name, m[4])
+            if name == "header" and any(o.name == "article" for o in stack):
+                prior -= ELEMENT_COST[name]  # it holds the article's headline
+            if prior < 0:
+                costs[number] = prior, name not in BOILERPLATE_ELEMENTS
+            if len(stack) < DEPTH:
+                stack.append(_Open(name, number, max(stack[-1].best, prior, 0.0)))
     add(page[at:])
     end_block()
+    # Boilerplate around or inside content adds up; content cues count once.
+    frame = FRAME_SHARE * sum(len(block.text) for block in found)
+    for block, elements in zip(found, around):
+        block.prior += sum(costs[e][0] for e in elements if not (costs[e][1] and held[e] >= frame))
     return found
 
 
@@ -168,12 +192,22 @@ class _Graph:
                     self.terminal[j] += capacity if label[i] else -capacity
                     del self.edges[j][i]
                     ready.append(j)
-        return self._cut(label)
-
-    def _cut(self, label: list[bool | None]) -> list[bool]:
-        """Maximum flow through the blocks still open; those the source can't reach any more are boilerplate."""
+        # What is left falls into groups without edges between them, each with a cut of its own.
+        for i in range(len(label)):
+            if label[i] is None:
+                group, queue = {i}, [i]
+                while queue:
+                    new = self.edges[queue.pop()].keys() - group
+                    group |= new
+                    queue += new
+                content = self._cut(sorted(group))
+                for j in group:
+                    label[j] = j in content
+        return label
+
+    def _cut(self, open_: list[int]) -> set[int]:
+        """Maximum flow through the given blocks; those the source still reaches are content."""
         source, sink = -1, -2
-        open_ = [i for i, own in enumerate(label) if own is None]
         room: dict[int, dict[int, float]] = {i: dict(self.edges[i]) for i in open_}
         room[source], room[sink] = {}, {}
         for i in open_:
@@ -188,7 +222,7 @@ class _Graph:
                         came[j] = i
                         queue.append(j)
             if sink not in came:
-                return [i in came if own is None else own for i, own in enumerate(label)]
+                return came.keys() - {source}
             path, j = [], sink
             while j != source:
                 path.append((came[j], j))
