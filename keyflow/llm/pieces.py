@@ -15,6 +15,7 @@ pieces again, which singles out one segmentation of each prefix.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -62,7 +63,10 @@ class Pieces:
         # If no piece goes on after a word's end, segmentations always meet there.
         within = any(SPACE in p.lstrip(SPACE) for p in self._id)
         self._words = re.compile(r".+" if within else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
+        # Neighbouring characters that stand together in some piece; between any others, segmentations always meet.
+        self._joined = {pair for p in self._id for pair in zip(p, p[1:])}
         self._stands: dict[tuple[str, str], bool] = {}
+        self._parts: dict[str, tuple[str, ...]] = {}
         self._known: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -138,15 +142,35 @@ class Pieces:
             lost = known is None
         return ids
 
-    def _word(self, word: str) -> bytes:
-        ids = self._known.get(word)
-        if ids is None:
-            ids = np.array(self._ids(self.segment(word)), "<i4").tobytes()
-            if len(word) <= MEMORY_LENGTH:
-                if len(self._known) >= MEMORY_WORDS:
-                    self._known.clear()
-                self._known[word] = ids
-        return ids
+    def _segment_word(self, word: str) -> Iterator[str]:
+        """Pieces of ``word``, part by part between places that no piece spans; short parts are remembered."""
+        joined, start = self._joined, 0
+        cuts = [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in joined]
+        for cut in [*cuts, len(word)]:
+            part, start = word[start:cut], cut
+            if len(part) == 1:
+                yield part
+            elif len(part) > MEMORY_LENGTH:
+                yield from self.segment(part)
+            else:
+                pieces = self._parts.get(part)
+                if pieces is None:
+                    if len(self._parts) >= MEMORY_WORDS:
+                        self._parts.clear()
+                    pieces = self._parts[part] = tuple(self.segment(part))
+                yield from pieces
+
+    def _encode_words(self, words: list[str]) -> bytes:
+        """Ids of words; each distinct one is segmented once."""
+        if len(self._known) >= MEMORY_WORDS:
+            self._known.clear()
+        known, long = self._known, {}
+        for word in set(words).difference(known):
+            ids = array("i", self._ids(self._segment_word(word))).tobytes()
+            (known if len(word) <= MEMORY_LENGTH else long)[word] = ids
+        if long:
+            return b"".join([long[w] if w in long else known[w] for w in words])
+        return b"".join(map(known.__getitem__, words))
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text; none if it is empty or null."""
@@ -156,7 +180,7 @@ class Pieces:
             text = self._normalize(text)
         else:
             text = self._prefix + text.replace(" ", SPACE)
-        return np.frombuffer(b"".join(map(self._word, self._words.findall(text))), "<i4")
+        return np.frombuffer(self._encode_words(self._words.findall(text)), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of ids; bytes that form no character become replacement characters."""
