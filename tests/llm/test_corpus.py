@@ -161,10 +161,22 @@ def test_lines_at_the_similarity_bound_share_a_band():
         other = " ".join(words)
         if lines.alike(line, other, 0.8) and not lines.alike(line, other, 0.85):
             pairs.append((line, other))
-    one, two = (lines.band_keys(list(side)) for side in zip(*pairs))
+    one, two = (lines.band_keys(lines.signatures(list(side))[0]) for side in zip(*pairs))
     assert (one == two).any(axis=1).mean() > 0.985
 
 
+def test_sketches_tell_most_unlike_lines_apart_but_no_similar_ones():
+    rng = random.Random(14)
+    texts = [prose(rng, rng.randrange(30, 90)) for _ in range(300)]
+    changed = [t.replace(rng.choice(t.split()), "x", 1) for t in texts]
+    alike = [lines.alike(a, b, 0.8) for a, b in zip(texts, changed)]
+    assert sum(alike) > 250
+    for made, agree in ((lines.sketches, lines.sketches_agree), (lines.short_signatures, lines.signatures_agree)):
+        one, two = (made(*lines.signatures(side)) for side in (texts, changed))
+        assert agree(one, two)[alike].all()
+        assert agree(one, np.roll(one, 1, axis=0)).mean() < 0.1
+
+
 def test_bitmaps_never_rule_out_a_similar_pair():
     rng = random.Random(12)
     base = [prose(rng, rng.randrange(2, 40)) for _ in range(40)]
