@@ -280,6 +280,22 @@ def test_quality_and_language_of_held_out_documents(spark):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_quality_is_learned_from_every_labelled_document(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, len(quality.FEATURES)))
+    good = x[:, 0] + rng.normal(size=400) > 0.5
+    rows = spark.createDataFrame([(list(map(float, a)), bool(g)) for a, g in zip(x, good)], "features array<double>, good boolean")
+    model = quality.fit_pairs(rows)
+    z = quality._expand(x, np.array(model.centre), np.array(model.scale))
+    w = np.zeros(z.shape[1])
+    diff = (z[good][:, None] - z[~good]).reshape(-1, len(w))  # all pairs
+    for _ in range(20):
+        p = 1 / (1 + np.exp(diff @ w))
+        w -= np.linalg.solve((diff * (p * (1 - p))[:, None]).T @ diff / len(diff) + 1e-3 * np.eye(len(w)), 1e-3 * w - diff.T @ p / len(diff))
+    assert np.abs(np.array(model.weights) - w).max() < 0.02
+    assert (z @ np.array(model.weights) >= model.threshold).sum() == good.sum()
+
+
 def test_odd_documents_get_defined_results(spark):
     docs = documents(spark, ODD)
     none = docs.where("false")
