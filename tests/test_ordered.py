@@ -192,3 +192,24 @@ def test_as_of_matches_brute_force(spark, strict, split):
                  if k is not None and tk == k and (tt < t if strict else tt <= t)]
         want[qid] = max(cands) if cands else None
     assert got == want
+
+
+def _hits(spark):
+    """Hits of one busy address with pauses, some delivered twice; made up for the tests."""
+    rows = [(i, 1_000 * i + 90_000 * (i // 7), f"/{i * i % 5}", "a" if i % 9 else "b") for i in range(80)]
+    return (spark.createDataFrame(rows + rows[::3], "seq long, ms long, page string, remote_address string")
+            .select("seq", F.timestamp_millis("ms").alias("ts"), "page", "remote_address"))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_page_flow_of_a_busy_address_goes_through_the_hits_once(spark):
+    from keyflow.plans.traffic import page_flow
+
+    stored = _hits(spark)
+    hits = stored.dropDuplicates(["seq"])
+    split = page_flow(hits, Split(block_rows=5), stored)
+    assert sorted(map(str, split.collect())) == sorted(map(str, page_flow(hits).collect()))
+    assert _plan(split).count("Aggregate [seq#") == 1
