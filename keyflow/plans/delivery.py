@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.ordered import Split, layout_of, running
+from keyflow.session import ensure_checkpoint_dir
 from keyflow.sources.logs import LOG_DDL, read_log
 
 
@@ -20,10 +21,12 @@ def lateness(deliveries: DataFrame, split: Split | None = None) -> DataFrame:
     """
     layout = layout_of(deliveries, ["log"], "seq", split)
     records = deliveries.groupBy("log", "seq").agg(F.max("ts").alias("ts"), F.count(F.lit(1)).alias("copies"))
-    timed = running(records, ["log"], ["seq"], {"newest": ("max", F.col("ts"))}, layout=layout)
+    timed = running(records, ["log"], ["seq"], {"newest": ("max", F.col("ts"))}, layout=layout, carry_from=deliveries)
     late = F.unix_millis("newest") - F.unix_millis("ts")
+    # One row for each lateness that occurs; read several times below, so kept instead of going through the logs again.
+    ensure_checkpoint_dir(deliveries.sparkSession)
     spread = (timed.groupBy("log", late.alias("late_ms"))
-              .agg(F.count(F.lit(1)).alias("n"), (F.sum("copies") - F.count(F.lit(1))).alias("replays")))
+              .agg(F.count(F.lit(1)).alias("n"), (F.sum("copies") - F.count(F.lit(1))).alias("replays")).checkpoint())
     totals = spread.groupBy("log").agg(
         F.sum("n").alias("records"), F.sum("replays").alias("replays"),
         F.sum(F.when(F.col("late_ms") > 0, F.col("n")).otherwise(0)).alias("late_records"),

@@ -213,3 +213,12 @@ def test_page_flow_of_a_busy_address_goes_through_the_hits_once(spark):
     split = page_flow(hits, Split(block_rows=5), stored)
     assert sorted(map(str, split.collect())) == sorted(map(str, page_flow(hits).collect()))
     assert _plan(split).count("Aggregate [seq#") == 1
+
+
+def test_lateness_of_a_large_log_goes_through_its_records_once(spark):
+    from keyflow.plans.delivery import lateness
+
+    deliveries = _hits(spark).select(F.lit("web_hits").alias("log"), "seq", "ts")
+    split = lateness(deliveries, Split(block_rows=5))
+    assert split.collect() == lateness(deliveries).collect()
+    assert "seq#" not in _plan(split)
