@@ -222,3 +222,10 @@ def test_lateness_of_a_large_log_goes_through_its_records_once(spark):
     split = lateness(deliveries, Split(block_rows=5))
     assert split.collect() == lateness(deliveries).collect()
     assert "seq#" not in _plan(split)
+
+
+def test_sliding_counts_go_through_the_hits_once(spark):
+    from keyflow.operators.windows import sliding_counts
+
+    hits = with_stream_time(_hits(spark).dropDuplicates(["seq"]))
+    assert _plan(sliding_counts(hits, "page", 60_000, 10_000)).count("Aggregate [seq#") == 1
