@@ -12,6 +12,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -177,6 +178,53 @@ def test_sketches_tell_most_unlike_lines_apart_but_no_similar_ones():
         assert agree(one, np.roll(one, 1, axis=0)).mean() < 0.1
 
 
+def test_sketches_of_short_lines_agree_if_the_lines_are_similar():
+    rng = random.Random(15)
+    texts = [prose(rng, rng.randrange(2, 40)) for _ in range(2000)]
+    changed = [t[:i] + "x" + t[i + 1:] for t in texts for i in [rng.randrange(len(t))]]
+
+    def made(side):
+        full, filled = lines.signatures(side)
+        short = np.flatnonzero(filled < lines.SKETCH_BINS)
+        sketch = lines.sketches(full, filled)
+        sketch[short] = lines.short_sketches([side[i] for i in short])
+        return sketch
+
+    one, two = made(texts), made(changed)
+    alike = [lines.alike(a, b, 0.8) for a, b in zip(texts, changed)]
+    assert sum(alike) > 500
+    assert lines.sketches_agree(one, two)[alike].all()
+    few, many = (one[[i for i, t in enumerate(texts) if low <= len(t) < high]] for low, high in ((20, 40), (150, 190)))
+    assert lines.sketches_agree(few, np.roll(few, 1, axis=0)).mean() < 0.1
+    assert lines.sketches_agree(few[:50], many[:50]).mean() < 0.2
+
+
+@pytest.mark.parametrize("bucket", [1 << 14, 20])
+def test_unlike_lines_of_one_bucket_are_neither_paired_nor_looked_at_again(monkeypatch, bucket):
+    monkeypatch.setattr(lines, "BUCKET", bucket)
+    rng = random.Random(16)
+    texts = [prose(rng, 60, 5000) for _ in range(300)]
+    texts += [t.replace(t.split()[9], "x", 1) for t in texts[:40]]
+    sketch = lines.sketches(*lines.signatures(texts))
+    rows = np.vstack([np.full(len(texts), 7), np.arange(len(texts)), sketch.T])
+    parts = [pa.RecordBatch.from_arrays(list(map(pa.array, rows[:, i:i + 50])), list("blsm")) for i in range(0, len(texts), 50)]
+    found = pa.Table.from_batches(lines._in_buckets(iter(parts))).to_pylist()
+    pairs = {(r["a"], r["b"]) for r in found if r["band"] is None}
+    again = [r["a"] for r in found if r["band"] is not None]
+    if bucket > len(texts):
+        assert pairs >= {(i, 300 + i) for i in range(40)} and len(pairs) < 150 and not again
+    else:  # too large to compare at once: every line is looked at again, once
+        assert sorted(again) == list(range(len(texts)))
+
+
+def test_shingle_sets_tell_similar_lines_like_the_lines_themselves():
+    rng = random.Random(17)
+    texts = [prose(rng, rng.randrange(1, 40)) for _ in range(200)] + ["a", "漢字 かな", "a" * 50]
+    changed = [t.replace(rng.choice(t.split()), "x", 1) for t in texts]
+    for a, b, one, two in zip(texts, changed, lines.shingle_sets(texts), lines.shingle_sets(changed)):
+        assert lines.sets_alike(one, two, 0.8) == lines.alike(a, b, 0.8)
+
+
 def test_bitmaps_never_rule_out_a_similar_pair():
     rng = random.Random(12)
     base = [prose(rng, rng.randrange(2, 40)) for _ in range(40)]
