@@ -264,6 +264,20 @@ def test_pieces_equal_the_librarys_and_decode_to_the_text(spark):
         assert r["ids"] == library.encode(texts[r["doc_id"]] or "") and r["text"] == (texts[r["doc_id"]] or "")
 
 
+def test_piece_memories_stay_small_and_change_no_ids(monkeypatch):
+    for name in ("MEMORY_WORDS", "MEMORY_PARTS", "MEMORY_PAIRS"):
+        monkeypatch.setattr(pieces, name, 60)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        encoder = pieces.Pieces(file.read())
+    library, rng = sentencepiece.SentencePieceProcessor(model_file=path), random.Random(17)
+    for _ in range(200):
+        text = " ".join("".join(rng.choice("abehinort漢字.") for _ in range(rng.randrange(1, 9))) for _ in range(10))
+        assert encoder.encode(text).tolist() == library.encode(text)
+    held = [value for value in vars(encoder).values() if isinstance(value, pieces.Memory)]
+    assert len(held) == 3 and all(len(memory) + len(memory._older) <= 80 for memory in held)
+
+
 def test_token_files_hold_the_librarys_ids_in_order(spark, tmp_path):
     texts = [*ODD, "it's the <|endoftext|>, don't!", prose(random.Random(9), 500)]
     tokenizer = Tokenizer.from_str(definition("word_bpe_49k.json"))
