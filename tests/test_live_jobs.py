@@ -223,3 +223,13 @@ def test_archive_holds_each_record_once_with_masked_cards(spark):
     assert rows_of_spark(state["contents"]) == rows_of_sql(duck(source), archive.LOG_ARCHIVE_STREAM_SQL)
     assert rows_of_spark(archive.archived(outputs, "shot_log")) == rows_of_spark(read_log(spark, source, "shot_log").distinct())
     assert rows_of_spark(archive.archived(outputs, "purchase_log")) == rows_of_spark(retail_fanout(spark, source))
+
+
+def test_tasks_get_no_more_records_from_a_larger_batch(spark, monkeypatch):
+    monkeypatch.setattr(arrivals, "TASK_RECORDS", 100)
+    logs = F.when(F.col("id") % 3 == 0, "web_hits").otherwise("heartbeats")
+    records = spark.range(3000).select(logs.alias("log"), F.col("id").alias("seq"), F.lit("x").alias("page"))
+    single = arrivals.single_records(records.unionByName(records.where("seq < 500")))
+    assert single.count() == 3000 and single.distinct().count() == 3000
+    tasks = single.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert tasks <= 300
