@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.joins import as_of, lookup_layout
 from keyflow.operators.ordered import layout_of, running
+from keyflow.session import ensure_checkpoint_dir
 from keyflow.streaming.arrivals import ArrivalJob, Tables, replay
 from keyflow.streaming.patients import LOGS, PATIENT_DDL, ROOM_DDL, live_rows, table_changes
 from keyflow.streaming.windows import carried_stream_time, reached_ms
@@ -26,7 +27,10 @@ def silences(beats: DataFrame, last: DataFrame, reached: int | None) -> tuple[Da
 
     ``last`` has the patients' latest beats before (patient_id, last_beat), ``reached``
     the latest of all in milliseconds.  Output: seq, patient_id, event and last_beat.
+    The few beats around silences are written to the checkpoint folder, so that the
+    beats are put in order once and not again for each kind of event.
     """
+    ensure_checkpoint_dir(beats.sparkSession)
     limit = F.unix_millis("last_beat") + SILENCE_MS
     timed = carried_stream_time(beats, reached)
     before = last.select("patient_id", F.lit(-1).cast("long").alias("seq"), F.col("last_beat").alias("ts"),
@@ -36,12 +40,14 @@ def silences(beats: DataFrame, last: DataFrame, reached: int | None) -> tuple[Da
     aged = (running(known, ["patient_id"], [F.col("seq")], {"last_beat": ("max", F.col("ts"))}, layout=layout)
             .select("patient_id", "seq", "last_beat", "stream_time", (F.unix_millis("stream_time") >= limit).alias("silent")))
     steps = running(aged, ["patient_id"], [F.col("seq")], previous=["last_beat", "silent"], layout=layout)
-    ends = (known.groupBy("patient_id").agg(F.max("ts").alias("last_beat"), F.max("stream_time").alias("stream_time")))
+    ends = (known.groupBy("patient_id").agg(F.max("ts").alias("last_beat"), F.max("stream_time").alias("stream_time")).checkpoint())
 
     # A patient who wasn't silent may have become so by the next beat, or by the end.
-    first = steps.where(F.col("previous").isNull() & F.col("silent") & (F.col("seq") >= 0))
-    pauses = steps.where(~F.col("previous.silent")
-                         & (F.unix_millis("stream_time") >= F.unix_millis("previous.last_beat") + SILENCE_MS))
+    is_first = F.col("previous").isNull() & F.col("silent") & (F.col("seq") >= 0)
+    is_pause = ~F.col("previous.silent") & (F.unix_millis("stream_time") >= F.unix_millis("previous.last_beat") + SILENCE_MS)
+    is_later = F.col("previous.silent") & ~F.col("silent")
+    steps = steps.where(is_first | is_pause | is_later).checkpoint()
+    first, pauses = steps.where(is_first), steps.where(is_pause)
     quiet = (pauses.select("patient_id", F.col("previous.last_beat").alias("last_beat"), F.col("seq").alias("next"),
                            F.col("last_beat").alias("next_beat"), F.col("silent").alias("next_silent"))
              .unionByName(ends.where(F.unix_millis("stream_time") < limit)
@@ -50,12 +56,12 @@ def silences(beats: DataFrame, last: DataFrame, reached: int | None) -> tuple[Da
     # The first beat to arrive whose time is at the limit or past it: the smallest seq among later times.
     noticed = as_of(quiet, beats, F.lit(0), -limit, F.lit(0), -F.unix_millis("ts"), -F.col("seq"), [], strict=False,
                     layout=lookup_layout([(beats, F.lit(0), -F.unix_millis("ts"))]), keep_unkeyed=False)
-    noticed = noticed.withColumn("seq", -F.col("match.version")).where(F.col("seq") < F.col("next"))
+    noticed = noticed.withColumn("seq", -F.col("match.version")).where(F.col("seq") < F.col("next")).checkpoint()
     columns = ["seq", "patient_id", "event", "last_beat"]
     began = noticed.withColumn("event", F.lit("silent")).select(*columns)
     soon = (noticed.where(~F.col("next_silent"))
             .select(F.col("next").alias("seq"), "patient_id", F.lit("resumed").alias("event"), F.col("next_beat").alias("last_beat")))
-    later = steps.where(F.col("previous.silent") & ~F.col("silent")).withColumn("event", F.lit("resumed")).select(*columns)
+    later = steps.where(is_later).withColumn("event", F.lit("resumed")).select(*columns)
     events = began.unionByName(soon).unionByName(later).unionByName(first.withColumn("event", F.lit("silent")).select(*columns))
     return events, ends.select("patient_id", "last_beat")
 

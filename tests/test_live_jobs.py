@@ -233,3 +233,13 @@ def test_tasks_get_no_more_records_from_a_larger_batch(spark, monkeypatch):
     assert single.count() == 3000 and single.distinct().count() == 3000
     tasks = single.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert tasks <= 300
+
+
+def test_events_of_silent_monitors_do_not_read_the_beats_again(spark, tmp_path):
+    beats = spark.range(200).select(F.concat(F.lit("p"), F.col("id") % 3).alias("patient_id"), F.col("id").alias("seq"),
+                                    F.timestamp_seconds(F.col("id") * 40).alias("ts"))
+    beats.write.parquet(f"{tmp_path}/beats")
+    beats, last = spark.read.parquet(f"{tmp_path}/beats"), spark.createDataFrame([], "patient_id string, last_beat timestamp")
+    events, ends = silence.silences(beats, last, None)
+    assert events.count() and ends.count() == 3
+    assert not events.inputFiles() and not ends.inputFiles()
