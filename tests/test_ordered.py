@@ -104,11 +104,12 @@ def test_split_settings_come_from_the_session(spark):
 
 
 @pytest.mark.parametrize("seed", [3, 4])
+@pytest.mark.parametrize("size", [50, 3])
 @pytest.mark.parametrize("split", [None, Split(block_rows=8, max_hot_keys=4)])
-def test_sliding_counts_match_brute_force(spark, seed, split):
+def test_sliding_counts_match_brute_force(spark, seed, size, split):
     from keyflow.operators.windows import sliding_counts
     rnd = random.Random(seed)
-    size, grace = 50, 20
+    grace = 20
     rows, best = [], -1
     for seq in range(120):
         t = seq * 7 - (rnd.randint(0, 120) if rnd.random() < 0.25 else rnd.randint(0, 3))
@@ -229,3 +230,26 @@ def test_sliding_counts_go_through_the_hits_once(spark):
 
     hits = with_stream_time(_hits(spark).dropDuplicates(["seq"]))
     assert _plan(sliding_counts(hits, "page", 60_000, 10_000)).count("Aggregate [seq#") == 1
+
+
+def test_sliding_counts_of_a_long_busy_history_go_through_the_hits_once(spark):
+    from keyflow.operators.windows import sliding_counts
+
+    # One page has all hits, one every ten minutes.
+    hits = spark.range(60).select(F.col("id").alias("seq"), F.timestamp_millis(F.col("id") * 600_000).alias("ts"), F.lit("/").alias("page"))
+    timed = with_stream_time(hits.dropDuplicates(["seq"]))
+    counts = sliding_counts(timed, "page", 60_000, 10_000, split=Split(block_rows=40))
+    assert _plan(counts).count("Aggregate [seq#") == 1
+    assert counts.count() == 60
+
+
+def test_sliding_counts_keep_hits_without_a_page_together(spark):
+    from keyflow.operators.windows import sliding_counts
+
+    # A span of windows of 10 ms ends at 600 ms. The third hit and the last are late for all their windows.
+    rows = [(None, 595, 595), (None, 595, 595), (None, 590, 618), ("p", 590, 700)]
+    hits = spark.createDataFrame(rows, "page string, t long, st long").select(
+        "page", F.timestamp_millis("t").alias("ts"), F.timestamp_millis("st").alias("stream_time"))
+    for late_define, ends in [(True, {595: 2, 601: 2}), (False, {595: 2})]:
+        got = sliding_counts(hits, "page", 10, 15, late_define=late_define).select("page", F.unix_millis("window_end").alias("end"), "count")
+        assert {(r["page"], r["end"]): r["count"] for r in got.collect()} == {(None, end): n for end, n in ends.items()}
