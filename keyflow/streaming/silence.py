@@ -35,18 +35,22 @@ def silences(beats: DataFrame, last: DataFrame, reached: int | None) -> tuple[Da
     timed = carried_stream_time(beats, reached)
     before = last.select("patient_id", F.lit(-1).cast("long").alias("seq"), F.col("last_beat").alias("ts"),
                          F.timestamp_millis(F.lit(reached).cast("long")).alias("stream_time"))
-    known = timed.select(*before.columns).unionByName(before)
+    # A row after each patient's last tells from the row before it how the patient was left.
+    after = (beats.select("patient_id").unionByName(last.select("patient_id")).distinct()
+             .select("patient_id", F.lit(NEVER).alias("seq"), *[F.lit(None).cast("timestamp").alias(name) for name in ("ts", "stream_time")]))
+    known = timed.select(*before.columns).unionByName(before).unionByName(after)
     layout = layout_of(beats, ["patient_id"], "seq")
     aged = (running(known, ["patient_id"], [F.col("seq")], {"last_beat": ("max", F.col("ts"))}, layout=layout)
             .select("patient_id", "seq", "last_beat", "stream_time", (F.unix_millis("stream_time") >= limit).alias("silent")))
-    steps = running(aged, ["patient_id"], [F.col("seq")], previous=["last_beat", "silent"], layout=layout)
-    ends = (known.groupBy("patient_id").agg(F.max("ts").alias("last_beat"), F.max("stream_time").alias("stream_time")).checkpoint())
+    steps = running(aged, ["patient_id"], [F.col("seq")], previous=["last_beat", "silent", "stream_time"], layout=layout)
 
     # A patient who wasn't silent may have become so by the next beat, or by the end.
     is_first = F.col("previous").isNull() & F.col("silent") & (F.col("seq") >= 0)
     is_pause = ~F.col("previous.silent") & (F.unix_millis("stream_time") >= F.unix_millis("previous.last_beat") + SILENCE_MS)
     is_later = F.col("previous.silent") & ~F.col("silent")
-    steps = steps.where(is_first | is_pause | is_later).checkpoint()
+    is_end = F.col("seq") == NEVER
+    steps = steps.where(is_end | is_first | is_pause | is_later).checkpoint()
+    ends = steps.where(is_end).select("patient_id", "previous.last_beat", "previous.stream_time")
     first, pauses = steps.where(is_first), steps.where(is_pause)
     quiet = (pauses.select("patient_id", F.col("previous.last_beat").alias("last_beat"), F.col("seq").alias("next"),
                            F.col("last_beat").alias("next_beat"), F.col("silent").alias("next_silent"))

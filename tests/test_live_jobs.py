@@ -243,3 +243,16 @@ def test_events_of_silent_monitors_do_not_read_the_beats_again(spark, tmp_path):
     events, ends = silence.silences(beats, last, None)
     assert events.count() and ends.count() == 3
     assert not events.inputFiles() and not ends.inputFiles()
+
+
+def test_silences_work_out_the_time_of_the_beats_once(spark, monkeypatch):
+    kept, checkpoint = [], type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df: kept.append(df._jdf.queryExecution().analyzed().toString()) or checkpoint(df))
+    beats = spark.createDataFrame([("a", 1, 10), ("b", 2, 50), ("a", 3, 100), ("a", 4, 20)], "patient_id string, seq long, s long").select(
+        "patient_id", "seq", F.timestamp_seconds("s").alias("ts"))
+    last = spark.createDataFrame([("b", 5), ("c", 8)], "patient_id string, s long").select("patient_id", F.timestamp_seconds("s").alias("last_beat"))
+    events, ends = silence.silences(beats, last, 8_000)
+    assert sum("_in_stream_time" in plan for plan in kept) == 1
+    assert {(r["patient_id"], r["s"]) for r in ends.select("patient_id", F.unix_seconds("last_beat").alias("s")).collect()} == {
+        ("a", 100), ("b", 50), ("c", 8)}
+    assert {(r["seq"], r["patient_id"], r["event"]) for r in events.collect()} == {(3, "c", "silent")}
